@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediate tables, model bundles and streaming state go below it, so they survive
-    the loss of any executor. The setting is required: a machine-local folder would not
-    be visible to other executors.
+    the loss of any executor. On a cluster the setting is required, since a
+    machine-local folder would not be visible to other executors; a local-mode session
+    without it gets a fresh temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session (tests, a laptop): every task runs on this host.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="estatelens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
