@@ -44,13 +44,16 @@ from estatelens.plans.cleaning import (
     read_raw_listings,
     run_cleaning_job,
 )
-from estatelens.functions import round_half_even
+from estatelens.functions import parse_measure, parse_top_coded_count, round_half_even
+from estatelens.functions import parse_unit_price as parse_unit_price_text
 from estatelens.operators.cleaning import filter_valid_ranges as keep_valid_ranges
 from estatelens.operators.raw import prepare_raw
 from estatelens.schemas import (
     AREA,
     CLEAN_SCHEMA,
     CONTENT_COLUMNS,
+    MEASURE_SUFFIXES,
+    TOP_CODED_COUNTS,
     RAW_SCHEMA,
     UNIT_PRICE,
     UNKNOWN_LEGAL_PAPER,
@@ -140,18 +143,23 @@ def filter_valid_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_failure_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per numeric field: present values, failures, and the five commonest failing texts."""
+    """Per numeric field: present values, failures, and the five commonest failing texts.
+
+    Raw text and parsed value come from one projection; the top five per field use a
+    ranked filter that Spark limits inside each partition before the shuffle.
+    """
     from pyspark.sql import Window
 
     rows = _renamed_rows(spark, base)
-    parsed = parse_price(parse_area_column(parse_counts(rows))).select(
-        "row_id", *[F.col(c).alias(f"_v_{c}") for c in ("num_floors", "num_bed_rooms", AREA, UNIT_PRICE)]
-    )
-    both = rows.select("row_id", "num_floors", "num_bed_rooms", AREA, UNIT_PRICE).join(parsed, "row_id")
-    fields = {"floors": "num_floors", "bedrooms": "num_bed_rooms", "area": AREA, "unit_price": UNIT_PRICE}
-    cells = both.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("field"), F.col(c).alias("text"), F.col(f"_v_{c}").isNull().alias("failed"))
-        for name, c in fields.items()
+    parsed = {
+        "floors": ("num_floors", parse_top_coded_count("num_floors", *TOP_CODED_COUNTS["num_floors"], MEASURE_SUFFIXES["num_floors"])),
+        "bedrooms": ("num_bed_rooms", parse_top_coded_count("num_bed_rooms", *TOP_CODED_COUNTS["num_bed_rooms"], MEASURE_SUFFIXES["num_bed_rooms"])),
+        "area": (AREA, parse_measure(AREA, MEASURE_SUFFIXES[AREA])),
+        "unit_price": (UNIT_PRICE, parse_unit_price_text(UNIT_PRICE)),
+    }
+    cells = rows.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(c).alias("text"), value.isNull().alias("failed"))
+        for name, (c, value) in parsed.items()
     ]))).where(F.col("text").isNotNull())
     totals = cells.groupBy("field").agg(
         F.count(F.lit(1)).alias("present"), F.count(F.when(F.col("failed"), 1)).alias("failed")

@@ -7,6 +7,7 @@ in log space, and error measures in money on the test rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,11 +64,17 @@ def fit_encodings(rows: DataFrame) -> tuple[DataFrame, float, int]:
 
 def feature_table(rows: DataFrame, maps: DataFrame, prior: float) -> DataFrame:
     """Encoded, assembled rows of the whole trimmed table, checkpointed once so that both
-    model fits and the scoring read the same materialised features."""
+    model fits and the scoring read the same materialised features.
+
+    Tree fitting runs one distributed pass per tree level, so the table is spread evenly
+    over one partition per executor core (adaptive execution would otherwise coalesce a
+    small table into a single partition and leave all but one core idle).
+    """
     encoded = apply_target_encoding(rows, maps, prior, CATEGORICAL_FEATURES)
     assembled = assemble_features(encoded, FEATURE_COLUMNS)
     keep = ["listing_id", "district", "is_train", LABEL, TOTAL_PRICE, "features", *FEATURE_COLUMNS]
-    return cut_lineage(assembled.select(*keep))
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    return cut_lineage(assembled.select(*keep).repartition(parts), "features")
 
 
 @dataclass
@@ -110,13 +117,21 @@ def train_price_models(
     forest_params: dict | None = None,
     boosted_params: dict | None = None,
 ) -> TrainingRun:
-    """Fit the bundle on ``clean`` and score every trimmed row with it."""
-    rows = training_rows(clean, key)
+    """Fit the bundle on ``clean`` and score every trimmed row with it.
+
+    The trimmed, split rows are written once and every later step reads them. The two
+    models are fitted as concurrent Spark jobs: boosted trees run many small jobs one
+    after another, and the forest's work fills the cores they leave idle.
+    """
+    rows = cut_lineage(training_rows(clean, key), "training_rows")
     maps, prior, n_train = fit_encodings(rows)
     features = feature_table(rows, maps, prior)
-    train = features.where(F.col("is_train")).select("features", LABEL)
-    forest = fit_random_forest(train, LABEL, **(forest_params or {}))
-    boosted = fit_boosted_trees(train, LABEL, **(boosted_params or {}))
+    train = features.where(F.col("is_train")).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest_job = pool.submit(fit_random_forest, train, LABEL, **(forest_params or {}))
+        boosted_job = pool.submit(fit_boosted_trees, train, LABEL, **(boosted_params or {}))
+        forest, boosted = forest_job.result(), boosted_job.result()
+    train.unpersist()
     locations = location_hierarchy(clean)
     bundle = PriceBundle(forest, boosted, maps, locations, prior, n_train)
     return TrainingRun(bundle, features, scored_features(features, bundle))

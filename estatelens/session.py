@@ -48,11 +48,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used before expensive iterative work (model fitting) so that a lost executor
-    re-reads the checkpoint instead of recomputing the whole plan.
+    One pass writes the table (``checkpoint()`` would compute the plan twice, once to
+    count and once to save); later jobs scan the written files, so a lost executor
+    re-reads them instead of recomputing the whole upstream plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "stages", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

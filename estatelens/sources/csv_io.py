@@ -15,13 +15,15 @@ from estatelens.operators.raw import null_tokens
 from estatelens.schemas import CLEAN_SCHEMA, EXPORT_HEADERS, RAW_TEXT_COLUMNS, RENAME_MAP, ROW_ID_HEADERS
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8"}
+# Spark trims values on write by default; text must be kept exactly as it is.
+WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Write a clean listing table as a CSV folder with a header and no index column."""
-    df.select(*CLEAN_SCHEMA.fieldNames()).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*CLEAN_SCHEMA.fieldNames()).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
