@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.session import cut_lineage
+
 # Lookup tables with at most this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -21,15 +22,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join a small per-key table (group statistics, encoding maps, domains) to ``rows``.
 
-    The lookup is materialised once and its row count checked: within the bound it is
-    broadcast, so the large side is never shuffled by a possibly skewed key; beyond it
-    the join falls back to a shuffle join, where adaptive execution splits skewed
-    partitions. With no keys the lookup must have exactly one row (a global statistic).
+    The lookup is written once as a table in the shared folder and its row count checked:
+    within the bound it is broadcast, so the large side is never shuffled by a possibly
+    skewed key; beyond it the join falls back to a shuffle join, where adaptive execution
+    splits skewed partitions. With no keys the lookup must have exactly one row (a
+    global statistic).
     """
     on = list(on)
     if not on:
         return rows.crossJoin(F.broadcast(lookup.limit(1)))
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = cut_lineage(lookup, "lookup")
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), on, how)
     return rows.join(lookup, on, how)

@@ -3,15 +3,14 @@
 Order of steps: token nulling, renaming, deduplication on the raw text (noise columns
 excluded), location stripping, street extraction, number parsing, range filter,
 peer-group outlier removal, median imputation of counts, rounding and the legal-paper
-fill. Deduplicated, parsed listings are persisted once and every later statistic
-reads them from there.
+fill. Deduplicated, parsed listings are written once as a table in the shared folder
+and every later statistic reads them from there.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from estatelens.operators.cleaning import fill_constant, impute_median_cascade,
 from estatelens.operators.parsing import parse_listing_fields
 from estatelens.operators.profiling import describe_numeric, profile_columns, stage_counts
 from estatelens.operators.raw import dedup_listings, distinct_lines, drop_noise_columns, prepare_raw
+from estatelens.session import cut_lineage
 from estatelens.schemas import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -48,7 +48,7 @@ def deduplicated_listings(prepared: DataFrame) -> DataFrame:
 
 def listing_candidates(prepared: DataFrame) -> DataFrame:
     """Deduplicated, parsed listings with the ``reason`` each would be rejected for."""
-    parsed = parse_listing_fields(deduplicated_listings(prepared)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = cut_lineage(parse_listing_fields(deduplicated_listings(prepared)), "parsed_listings")
     return rejection_reasons(parsed)
 
 
@@ -60,7 +60,7 @@ def kept_listings(prepared: DataFrame) -> DataFrame:
 def imputed_listings(prepared: DataFrame) -> DataFrame:
     """Kept listings with floors and bedrooms filled from the median cascade (unrounded),
     and ``floors_level`` / ``bedrooms_level`` telling which level set each value."""
-    kept = kept_listings(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cut_lineage(kept_listings(prepared), "kept_listings")
     return impute_median_cascade(kept, COUNT_COLUMNS, IMPUTE_LEVELS, COUNT_LEVEL_COLUMNS)
 
 

@@ -54,11 +54,11 @@ def training_rows(clean: DataFrame, key: str = "listing_id") -> DataFrame:
 
 
 def fit_encodings(rows: DataFrame) -> tuple[DataFrame, float, int]:
-    """Encoding maps (persisted), prior and training row count from the training rows."""
+    """Encoding maps (written once), prior and training row count from the training rows."""
     train = rows.where(F.col("is_train"))
     stats = target_prior(train).first()
     prior, n_train = float(stats["prior"]), int(stats["n_train"])
-    maps = fit_target_encoding(train, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    maps = cut_lineage(fit_target_encoding(train, prior), "encodings")
     return maps, prior, n_train
 
 
