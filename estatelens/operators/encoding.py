@@ -145,7 +145,7 @@ def apply_target_encoding(
     a map too large to broadcast (say, streets of a whole country) is shuffle-joined.
     """
     sizes = {r["feature"]: r["count"] for r in encodings.groupBy("feature").count().collect()}
-    out = df
+    out = df.drop(*[f"{c}_encoded" for c in cols])
     for c in cols:
         m = encodings.where(F.col("feature") == c).select(
             F.col("category").alias(c), F.col("encoded").alias(f"{c}_encoded")

@@ -16,8 +16,7 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
     session = (
         SparkSession.builder.master("local[4]")
         .appName("estatelens-tests")
@@ -30,7 +29,12 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="estatelens-test-"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
