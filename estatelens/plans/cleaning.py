@@ -46,27 +46,31 @@ def deduplicated_listings(prepared: DataFrame) -> DataFrame:
     return dedup_listings(prepared, CONTENT_COLUMNS, "row_id", with_copies=False)
 
 
-def listing_candidates(prepared: DataFrame) -> DataFrame:
+def parsed_listings(prepared: DataFrame) -> DataFrame:
+    """Deduplicated, parsed listings, written once as a stage table."""
+    return cut_lineage(parse_listing_fields(deduplicated_listings(prepared)), "parsed_listings")
+
+
+def listing_candidates(prepared: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Deduplicated, parsed listings with the ``reason`` each would be rejected for."""
-    parsed = cut_lineage(parse_listing_fields(deduplicated_listings(prepared)), "parsed_listings")
-    return rejection_reasons(parsed)
+    return rejection_reasons(parsed if parsed is not None else parsed_listings(prepared))
 
 
-def kept_listings(prepared: DataFrame) -> DataFrame:
+def kept_listings(prepared: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Parsed listings that pass the range, key and outlier rules, before imputation."""
-    return listing_candidates(prepared).where(F.col("reason").isNull()).drop("reason")
+    return listing_candidates(prepared, parsed).where(F.col("reason").isNull()).drop("reason")
 
 
-def imputed_listings(prepared: DataFrame) -> DataFrame:
+def imputed_listings(prepared: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Kept listings with floors and bedrooms filled from the median cascade (unrounded),
     and ``floors_level`` / ``bedrooms_level`` telling which level set each value."""
-    kept = cut_lineage(kept_listings(prepared), "kept_listings")
+    kept = cut_lineage(kept_listings(prepared, parsed), "kept_listings")
     return impute_median_cascade(kept, COUNT_COLUMNS, IMPUTE_LEVELS, COUNT_LEVEL_COLUMNS)
 
 
-def clean_prepared_listings(prepared: DataFrame) -> DataFrame:
+def clean_prepared_listings(prepared: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Clean table from listings already in working column names (``row_id`` included)."""
-    imputed = imputed_listings(prepared).drop(*COUNT_LEVEL_COLUMNS.values())
+    imputed = imputed_listings(prepared, parsed).drop(*COUNT_LEVEL_COLUMNS.values())
     done = fill_constant(round_counts(imputed, COUNT_COLUMNS), {"legal_paper": UNKNOWN_LEGAL_PAPER})
     return done.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_SCHEMA.fields])
 
@@ -76,14 +80,14 @@ def clean_raw_listings(raw: DataFrame) -> DataFrame:
     return clean_prepared_listings(prepare_raw(raw))
 
 
-def quarantined_listings(raw: DataFrame) -> DataFrame:
+def quarantined_listings(raw: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every export line the cleaning rejects, with the first reason.
 
     A line whose content was seen under a smaller row id is a ``duplicate``; the kept
     line of each content group gets the first rule it fails.
     """
     prepared = prepare_raw(raw)
-    candidates = listing_candidates(prepared)
+    candidates = listing_candidates(prepared, parsed)
     rejected = candidates.where(F.col("reason").isNotNull()).select(F.col("listing_id").alias("row_id"), "reason")
     kept_ids = candidates.select(F.col("listing_id").alias("row_id"))
     lines = prepared.select("row_id").distinct()
@@ -91,10 +95,12 @@ def quarantined_listings(raw: DataFrame) -> DataFrame:
     return rejected.unionByName(duplicates)
 
 
-def raw_stage_counts(raw: DataFrame) -> DataFrame:
+def raw_stage_counts(raw: DataFrame, deduplicated: DataFrame | None = None) -> DataFrame:
     """Rows of the raw export: every line, distinct export rows, and deduplicated listings."""
     lines = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("row_id").alias("_ids"))
-    dedup = deduplicated_listings(prepare_raw(raw)).agg(F.count(F.lit(1)).alias("rows"))
+    if deduplicated is None:
+        deduplicated = deduplicated_listings(prepare_raw(raw))
+    dedup = deduplicated.agg(F.count(F.lit(1)).alias("rows"))
     width = len(raw.columns)
     return stage_counts({
         "lines": (lines.select("rows"), width),
@@ -108,13 +114,16 @@ def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str, quaran
 
     Stage counts, the column profile and the numeric summary are written as small
     tables under ``<clean_path>_reports`` and logged. The quarantine table, if asked
-    for, is written next to the clean table.
+    for, is written next to the clean table. All of them share one materialised table of
+    deduplicated, parsed listings.
     """
     raw = read_raw_listings(spark, raw_path)
-    clean_raw_listings(raw).write.mode("overwrite").parquet(clean_path)
+    prepared = prepare_raw(raw)
+    parsed = parsed_listings(prepared)
+    clean_prepared_listings(prepared, parsed).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
     reports = f"{clean_path.rstrip('/')}_reports"
-    audit = raw_stage_counts(raw)
+    audit = raw_stage_counts(raw, parsed)
     profile = profile_columns(clean)
     summary = describe_numeric(clean, NUMERIC_CLEAN_COLUMNS)
     for name, table in (("stage_counts", audit), ("profile", profile), ("summary", summary)):
@@ -122,7 +131,7 @@ def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str, quaran
         for row in spark.read.parquet(f"{reports}/{name}").collect():
             log.info("%s: %s", name, row.asDict())
     if quarantine_path:
-        quarantined_listings(raw).write.mode("overwrite").parquet(quarantine_path)
+        quarantined_listings(raw, parsed).write.mode("overwrite").parquet(quarantine_path)
     return clean
 
 
@@ -140,6 +149,7 @@ def export_rows(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLEAN_COLUMNS",
+    "parsed_listings",
     "clean_prepared_listings",
     "clean_raw_listings",
     "deduplicated_listings",
