@@ -76,14 +76,17 @@ def trim_quantile_fence(
     width: float = FENCE_WIDTH,
     approximate: bool = False,
 ) -> DataFrame:
-    """Keep rows whose values all lie inside the fence computed once over the whole input."""
-    bounds = fence_bounds(fence_quantiles(df, columns, probs, approximate), columns, probs, width)
+    """Keep rows whose values all lie inside the fence computed once over the whole input.
+
+    The fence is four numbers from one aggregate; they enter the filter as literals, so
+    the filter reaches the scan.
+    """
+    bounds = fence_bounds(fence_quantiles(df, columns, probs, approximate), columns, probs, width).first()
     cond = None
     for prefix, col in columns.items():
-        c = F.col(col).between(F.col(f"{prefix}_lo"), F.col(f"{prefix}_hi"))
+        c = F.col(col).between(F.lit(bounds[f"{prefix}_lo"]), F.lit(bounds[f"{prefix}_hi"]))
         cond = c if cond is None else cond & c
-    trimmed = df.crossJoin(F.broadcast(bounds)).where(cond)
-    return trimmed.drop(*[f"{p}_{s}" for p in columns for s in ("lo", "hi")])
+    return df.where(cond)
 
 
 def split_flag(

@@ -25,12 +25,14 @@ def join_lookup(
     The lookup is written once as a table in the shared folder and its row count checked:
     within the bound it is broadcast, so the large side is never shuffled by a possibly
     skewed key; beyond it the join falls back to a shuffle join, where adaptive execution
-    splits skewed partitions. With no keys the lookup must have exactly one row (a
-    global statistic).
+    splits skewed partitions. With no keys the lookup is a global statistic of one row, whose values
+    are added as literals.
     """
     on = list(on)
     if not on:
-        return rows.crossJoin(F.broadcast(lookup.limit(1)))
+        stats = lookup.first()
+        values = stats.asDict() if stats is not None else {c: None for c in lookup.columns}
+        return rows.withColumns({c: F.lit(v).cast(lookup.schema[c].dataType) for c, v in values.items()})
     lookup = cut_lineage(lookup, "lookup")
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), on, how)

@@ -13,11 +13,12 @@ def ape(actual: str, predicted: str) -> Column:
 
 
 def error_aggregates(actual: str, predicted: str) -> list[Column]:
-    """Aggregates behind every measure, so they all come from one pass."""
+    """Aggregates behind every measure, so they all come from one pass. Rows whose
+    actual value is null are not measured."""
     y, p = F.col(actual), F.col(predicted)
     err = y - p
     return [
-        F.count(F.lit(1)).alias("_n"),
+        F.count(y).alias("_n"),
         F.sum(err * err).alias("_sse"),
         (F.var_pop(y) * F.count(y)).alias("_sst"),
         F.avg(F.abs(err)).alias("mae"),

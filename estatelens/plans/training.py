@@ -88,15 +88,17 @@ class TrainingRun:
 
     def metrics(self) -> DataFrame:
         """One row: split sizes and hold-out error of the blended price."""
-        counts = self.features.agg(
-            F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
-            F.count(F.when(~F.col("is_train"), 1)).alias("n_test"),
+        test = ~F.col("is_train")
+        rows = self.predictions.select(
+            "is_train",
+            F.when(test, F.col(TOTAL_PRICE)).alias("_y"),
+            F.when(test, F.col("pred_real")).alias("_p"),
         )
-        errors = self.test_predictions().agg(*error_aggregates(TOTAL_PRICE, "pred_real")).select(
-            r2_column(), "mae", "rmse", "mape", "mean_price",
+        agg = rows.agg(F.count(F.when(F.col("is_train"), 1)).alias("n_train"), *error_aggregates("_y", "_p"))
+        return agg.select(
+            "n_train", F.col("_n").alias("n_test"), r2_column(), "mae", "rmse", "mape", "mean_price",
             percent_of_mean("mae").alias("mae_percent"), percent_of_mean("rmse").alias("rmse_percent"),
         )
-        return counts.crossJoin(errors).select(*METRIC_COLUMNS)
 
 
 def score_with_bundle(df: DataFrame, bundle: PriceBundle) -> DataFrame:
