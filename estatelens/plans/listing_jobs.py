@@ -25,7 +25,6 @@ from estatelens.operators.parsing import (
     extract_street as add_street,
     parse_area as parse_area_column,
     parse_counts,
-    parse_listing_fields,
     parse_price,
     strip_admin_words as strip_location_words,
 )
@@ -35,11 +34,9 @@ from estatelens.operators.profiling import profile_columns as column_profile
 from estatelens.operators.raw import dedup_listings, distinct_lines, drop_noise_columns as drop_noise, rename_headers
 from estatelens.plans.cleaning import (
     NUMERIC_CLEAN_COLUMNS,
-    clean_raw_listings as clean_export,
     export_rows,
     imputed_listings,
     kept_listings,
-    quarantined_listings,
     raw_stage_counts,
     read_raw_listings,
     run_cleaning_job,
@@ -291,7 +288,3 @@ def csv_round_trip_clean_listings(spark: SparkSession, base: str) -> DataFrame:
     write_clean_csv(clean_table(spark, base), out)
     return read_clean_csv(spark, out)
 
-
-def clean_raw_listings_unwritten(spark: SparkSession, base: str) -> DataFrame:
-    """The clean table as a lazy plan, without writing it."""
-    return clean_export(raw_table(spark, base))

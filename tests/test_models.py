@@ -73,6 +73,16 @@ def test_bundle_round_trip_prices_identically(spark, run):
     assert before == after
 
 
+def test_quote_price_by_district_counts(spark, run):
+    from estatelens.plans.quoting import priced_requests
+
+    priced = priced_requests(request_table(spark, data_dir("sf0.001")), run.bundle)
+    per_district = priced.groupBy("district").agg(F.count(F.lit(1)).alias("n"), F.count("final_price").alias("v"))
+    rows = per_district.collect()
+    assert sum(r.n for r in rows) == request_table(spark, data_dir("sf0.001")).select("request_id").distinct().count()
+    assert all(r.v <= r.n for r in rows)
+
+
 def test_quotes(spark, run):
     quotes = quote_requests(request_table(spark, data_dir("sf0.001")), run.bundle).collect()
     ids = [q.request_id for q in quotes]
