@@ -37,7 +37,7 @@ def remove_word(c: Column | str, word: str) -> Column:
 def first_part(c: Column | str, sep: str = ",", null_text: str = NULL_STREET) -> Column:
     """Text before the first ``sep`` (the whole value if none), stripped.
 
-    A null value becomes ``null_text``, as the reference cleaning turned a missing
-    address into the category ``nan``.
+    A null value becomes ``null_text``: listings without an address share the street
+    category ``nan``.
     """
     return strip_spaces(F.substring_index(F.coalesce(_col(c), F.lit(null_text)), sep, 1))
