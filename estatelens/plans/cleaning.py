@@ -63,8 +63,12 @@ def kept_listings(prepared: DataFrame, parsed: DataFrame | None = None) -> DataF
 
 def imputed_listings(prepared: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Kept listings with floors and bedrooms filled from the median cascade (unrounded),
-    and ``floors_level`` / ``bedrooms_level`` telling which level set each value."""
-    kept = cut_lineage(kept_listings(prepared, parsed), "kept_listings")
+    and ``floors_level`` / ``bedrooms_level`` telling which level set each value.
+
+    Kept listings are not written out: they are a scan of the written parsed table
+    joined to a broadcast fence table, cheaper to recompute than to store again.
+    """
+    kept = kept_listings(prepared, parsed)
     return impute_median_cascade(kept, COUNT_COLUMNS, IMPUTE_LEVELS, COUNT_LEVEL_COLUMNS)
 
 

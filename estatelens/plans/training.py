@@ -121,11 +121,12 @@ def train_price_models(
 ) -> TrainingRun:
     """Fit the bundle on ``clean`` and score every trimmed row with it.
 
-    The trimmed, split rows are written once and every later step reads them. The two
-    models are fitted as concurrent Spark jobs: boosted trees run many small jobs one
-    after another, and the forest's work fills the cores they leave idle.
+    The trimmed, split rows are a filtered scan (the fence enters as literals); the
+    encoded feature table is written once and both fits read it. The two models are
+    fitted as concurrent Spark jobs: boosted trees run many small jobs one after another,
+    and the forest's work fills the cores they leave idle.
     """
-    rows = cut_lineage(training_rows(clean, key), "training_rows")
+    rows = training_rows(clean, key)
     maps, prior, n_train = fit_encodings(rows)
     features = feature_table(rows, maps, prior)
     train = features.where(F.col("is_train")).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from estatelens.plans.listing_jobs import clean_table
 from estatelens.plans.quote_jobs import request_table
 from estatelens.plans.quoting import quote_requests
-from estatelens.plans.training import score_with_bundle, train_price_models
+from estatelens.plans.training import score_with_bundle, train_price_models, training_rows
 from estatelens.session import fresh_path
 from estatelens.sources.bundle import load_bundle, save_bundle
 from tests.conftest import data_dir
@@ -50,7 +50,7 @@ def test_metrics_learned(run):
 
 def test_test_labels_do_not_change_encoding(spark, run):
     clean = clean_table(spark, data_dir("sf0.001"))
-    from estatelens.plans.training import fit_encodings, training_rows
+    from estatelens.plans.training import fit_encodings
 
     rows = training_rows(clean)
     shifted = rows.withColumn("label_log", F.when(F.col("is_train"), F.col("label_log")).otherwise(F.lit(100.0)))
@@ -65,8 +65,6 @@ def test_bundle_round_trip_prices_identically(spark, run):
     save_bundle(run.bundle, path)
     reloaded = load_bundle(spark.newSession(), path)
     assert reloaded.prior == run.bundle.prior and reloaded.features == run.bundle.features
-    from estatelens.plans.training import training_rows
-
     test = training_rows(clean_table(spark, data_dir("sf0.001"))).where(~F.col("is_train"))
     before = {r.listing_id: r.pred_real for r in score_with_bundle(test, run.bundle).collect()}
     after = {r.listing_id: r.pred_real for r in score_with_bundle(test, reloaded).collect()}
@@ -83,6 +81,13 @@ def test_quote_price_by_district_counts(spark, run):
     assert all(r.v <= r.n for r in rows)
 
 
+def test_listing_price_gap_ratio(spark, run):
+    scored = score_with_bundle(training_rows(clean_table(spark, data_dir("sf0.001"))), run.bundle)
+    ratios = [r.total_price / r.pred_real for r in scored.where(~F.col("is_train")).collect()]
+    assert all(r.pred_real > 0 for r in scored.select("pred_real").collect())
+    assert 0.5 <= statistics.median(ratios) <= 2
+
+
 def test_quotes(spark, run):
     quotes = quote_requests(request_table(spark, data_dir("sf0.001")), run.bundle).collect()
     ids = [q.request_id for q in quotes]
