@@ -36,23 +36,30 @@ REJECT_REASONS = [
 ]
 
 
-def range_condition(ranges: Mapping[str, tuple[float | None, float | None]] = VALID_RANGES) -> Column:
-    """True when every column lies in its inclusive range; null when a value is missing."""
+def range_condition(
+    ranges: Mapping[str, tuple[float | None, float | None]] = VALID_RANGES,
+    keep_null: Sequence[str] = (),
+) -> Column:
+    """True when every column lies in its inclusive range. A missing value fails its
+    range, except in the columns named in ``keep_null``."""
     conds = []
     for c, (lo, hi) in ranges.items():
         col = F.col(c)
         if lo is not None and hi is not None:
-            conds.append(col.between(lo, hi))
+            cond = col.between(lo, hi)
         elif lo is not None:
-            conds.append(col >= lo)
+            cond = col >= lo
         else:
-            conds.append(col <= hi)
+            cond = col <= hi
+        conds.append(F.coalesce(cond, F.lit(c in keep_null)))
     return reduce(lambda a, b: a & b, conds)
 
 
-def filter_valid_ranges(df: DataFrame, ranges=VALID_RANGES) -> DataFrame:
-    """Keep plausible rows; a null in any checked column drops the row."""
-    return df.where(range_condition(ranges))
+def filter_valid_ranges(df: DataFrame, ranges=VALID_RANGES, keep_null: Sequence[str] = ()) -> DataFrame:
+    """Keep plausible rows. By default a null in any checked column drops the row, so
+    listings without a floor count never pass; ``keep_null`` lets nulls of the named
+    columns through (for example to let imputation fill missing floors)."""
+    return df.where(range_condition(ranges, keep_null))
 
 
 def _keys_present(keys: Sequence[str]) -> Column:

@@ -19,6 +19,7 @@ from estatelens.operators.parsing import parse_listing_fields
 from estatelens.operators.profiling import describe_numeric, profile_columns, stage_counts
 from estatelens.operators.raw import dedup_listings, distinct_lines, drop_noise_columns, prepare_raw
 from estatelens.session import cut_lineage
+from estatelens.sources.csv_io import read_clean_csv, write_clean_listings
 from estatelens.schemas import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -113,8 +114,10 @@ def raw_stage_counts(raw: DataFrame, deduplicated: DataFrame | None = None) -> D
     })
 
 
-def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Read the raw export, write the clean table (Parquet), report, and return it re-read.
+def run_cleaning_job(
+    spark: SparkSession, raw_path: str, clean_path: str, quarantine_path: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Read the raw export, write the clean table (Parquet or CSV), report, and return it re-read.
 
     Stage counts, the column profile and the numeric summary are written as small
     tables under ``<clean_path>_reports`` and logged. The quarantine table, if asked
@@ -124,8 +127,8 @@ def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str, quaran
     raw = read_raw_listings(spark, raw_path)
     prepared = prepare_raw(raw)
     parsed = parsed_listings(prepared)
-    clean_prepared_listings(prepared, parsed).write.mode("overwrite").parquet(clean_path)
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
+    write_clean_listings(clean_prepared_listings(prepared, parsed), clean_path, fmt)
+    clean = read_clean_csv(spark, clean_path) if fmt == "csv" else spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
     reports = f"{clean_path.rstrip('/')}_reports"
     audit = raw_stage_counts(raw, parsed)
     profile = profile_columns(clean)

@@ -70,3 +70,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         column("ingested_at", "timestamp"),
     )
     return null_tokens(raw, RAW_TEXT_COLUMNS)
+
+
+def write_clean_listings(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a clean listing table as Parquet (the default between jobs) or headed CSV."""
+    if fmt == "csv":
+        write_clean_csv(df, path)
+    elif fmt == "parquet":
+        df.select(*CLEAN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")

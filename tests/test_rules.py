@@ -84,6 +84,7 @@ def test_range_filter_drops_nulls(spark):
         "id int, squared_meter_area double, price_in_million_per_square_meter double, num_floors double",
     )
     assert [r.id for r in filter_valid_ranges(df).collect()] == [1]
+    assert sorted(r.id for r in filter_valid_ranges(df, keep_null=["num_floors"]).collect()) == [1, 2]
 
 
 @pytest.mark.parametrize("prices, kept", [
