@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from estatelens.operators.raw import distinct_lines, prepare_raw
 from estatelens.schemas import CONTENT_COLUMNS
+from estatelens.session import cut_lineage
 
 REGISTRY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
@@ -28,7 +29,9 @@ class ListingRegistry:
 
     A merge skips lines whose row id the registry has already counted, so merging a
     delivery twice changes nothing, and combines the rest with min / max / sum, so the
-    order of deliveries does not matter. Each merge writes a new version of both tables.
+    order of deliveries does not matter. Each merge writes a new version of the registry
+    and only the row ids it adds to the seen-lines table (one folder per version), then
+    appends the version number to the log that readers follow.
     """
 
     def __init__(self, path: str):
@@ -41,38 +44,42 @@ class ListingRegistry:
         except AnalysisException:
             return 0
 
-    def _tables(self, spark: SparkSession, version: int) -> tuple[DataFrame, DataFrame]:
+    def _registry(self, spark: SparkSession, version: int) -> DataFrame:
         if version == 0:
-            return spark.createDataFrame([], REGISTRY_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA)
-        return (
-            spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.path}/v{version}/registry"),
-            spark.read.schema(SEEN_SCHEMA).parquet(f"{self.path}/v{version}/seen"),
-        )
+            return spark.createDataFrame([], REGISTRY_SCHEMA)
+        return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.path}/registry/v={version}")
+
+    def _seen(self, spark: SparkSession, version: int) -> DataFrame:
+        if version == 0:
+            return spark.createDataFrame([], SEEN_SCHEMA)
+        schema = T.StructType(SEEN_SCHEMA.fields + [T.StructField("v", T.LongType())])
+        seen = spark.read.schema(schema).parquet(f"{self.path}/seen")
+        return seen.where(F.col("v") <= version).select("row_id")
 
     def merge(self, lines: DataFrame) -> None:
         spark = lines.sparkSession
         version = self._version(spark)
-        registry, seen = self._tables(spark, version)
-        fresh = prepare_raw(distinct_lines(lines)).join(seen, "row_id", "left_anti")
+        nxt = version + 1
+        fresh = prepare_raw(distinct_lines(lines)).join(self._seen(spark, version), "row_id", "left_anti")
+        fresh = cut_lineage(fresh, "registry_delivery")
         delivery = fresh.groupBy(*CONTENT_COLUMNS).agg(
             F.min(F.struct("ingested_at", "row_id")).alias("_first"),
             F.max("ingested_at").alias("last_seen"),
             F.count_distinct("row_id").alias("postings"),
         ).select(*CONTENT_COLUMNS, F.col("_first.ingested_at").alias("first_seen"),
                  F.col("_first.row_id").alias("first_row_id"), "last_seen", "postings")
-        both = registry.unionByName(delivery).groupBy(*CONTENT_COLUMNS).agg(
+        both = self._registry(spark, version).unionByName(delivery).groupBy(*CONTENT_COLUMNS).agg(
             F.min(F.struct("first_seen", "first_row_id")).alias("_first"),
             F.max("last_seen").alias("last_seen"),
             F.sum("postings").cast("bigint").alias("postings"),
         ).select(*CONTENT_COLUMNS, F.col("_first.first_seen").alias("first_seen"),
                  F.col("_first.first_row_id").alias("first_row_id"), "last_seen", "postings")
-        nxt = version + 1
-        both.write.mode("overwrite").parquet(f"{self.path}/v{nxt}/registry")
-        seen.unionByName(fresh.select("row_id").distinct()).write.mode("overwrite").parquet(f"{self.path}/v{nxt}/seen")
+        both.write.mode("overwrite").parquet(f"{self.path}/registry/v={nxt}")
+        fresh.select("row_id").write.mode("overwrite").parquet(f"{self.path}/seen/v={nxt}")
         spark.createDataFrame([(nxt,)], "version long").write.mode("append").parquet(f"{self.path}/_log")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        registry, _ = self._tables(spark, self._version(spark))
+        registry = self._registry(spark, self._version(spark))
         return registry.select(
             "first_row_id", "district", F.col("squared_meter_area").alias("area_text"),
             F.col("price_in_million_per_square_meter").alias("price_text"), "first_seen", "last_seen", "postings",
