@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,26 @@ from estatelens.session import cut_lineage
 MAX_BROADCAST_ROWS = 200_000
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A small per-key table, written once to the shared folder, with its row count."""
+
+    table: DataFrame
+    rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Lookup":
+        table = cut_lineage(df, "lookup")
+        return cls(table, table.count())
+
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ) -> DataFrame:
+        """Broadcast within the size bound, otherwise a shuffle join."""
+        side = F.broadcast(self.table) if self.rows <= max_broadcast_rows else self.table
+        return rows.join(side, list(on), how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,7 +54,4 @@ def join_lookup(
         stats = lookup.first()
         values = stats.asDict() if stats is not None else {c: None for c in lookup.columns}
         return rows.withColumns({c: F.lit(v).cast(lookup.schema[c].dataType) for c, v in values.items()})
-    lookup = cut_lineage(lookup, "lookup")
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), on, how)
-    return rows.join(lookup, on, how)
+    return Lookup.of(lookup).join_to(rows, on, how, max_broadcast_rows)

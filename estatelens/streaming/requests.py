@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.plans.quoting import QUOTE_COLUMNS, quote_requests
+from estatelens.plans.quoting import QUOTE_COLUMNS, bundle_rules, quote_requests
 from estatelens.schemas import QUOTE_REQUEST_SCHEMA
 from estatelens.sources.bundle import PriceBundle
 from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
@@ -35,15 +35,17 @@ def quote_stream(stream: DataFrame, bundle: PriceBundle, output: str, checkpoint
     """Price requests as they arrive, each request id once.
 
     A batch drops ids already quoted by earlier batches (re-delivered copies may arrive
-    late) and prices the rest exactly as the batch job does.
+    late) and prices the rest exactly as the batch job does. The validation lookups are
+    built once for the stream, not per batch.
     """
     table = BatchTable(output, QUOTE_SCHEMA)
+    rules = bundle_rules(bundle)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = table.read(spark, before=batch_id).select("request_id")
         fresh = batch.join(done, "request_id", "left_anti")
-        table.write(quote_requests(fresh, bundle).select(*QUOTE_COLUMNS), batch_id)
+        table.write(quote_requests(fresh, bundle, rules).select(*QUOTE_COLUMNS), batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return table.read(stream.sparkSession)
