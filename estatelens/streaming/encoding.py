@@ -1,30 +1,129 @@
-"""Streaming upkeep of the target encoding as clean listings arrive."""
+"""Streaming upkeep of the target encoding by merging running sums and counts.
+
+Every label is a function of (unit price, area), so the state needs no listing rows:
+
+* ``values``: per (price, area, is_train), the row count and label sum. Its price and
+  area histograms give the discrete 5/95 percentiles of the fence, and its training
+  cells inside the fence give the prior.
+* ``categories``: per (feature, category, price, area), the training-row count and
+  label sum. Keeping price and area in the key lets the fence be applied afterwards.
+
+Each batch adds its partial sums to the previous state version (an upsert: union, then
+sum by key) and writes the next version; the published maps are the state's cells
+inside the current fence, summed per category. The result is exact and does not depend
+on batch boundaries or arrival order.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from estatelens.operators.encoding import add_price_label, category_rows, split_flag
+from estatelens.schemas import (
+    AREA,
+    CATEGORICAL_FEATURES,
+    ENCODING_SMOOTHING,
+    FENCE_PROBS,
+    FENCE_WIDTH,
+    LABEL,
+    UNIT_PRICE,
+)
+from estatelens.streaming.tables import PublishedTable, run_until_caught_up
+
+VALUE_KEYS = [UNIT_PRICE, AREA, "is_train"]
+CATEGORY_KEYS = ["feature", "category", UNIT_PRICE, AREA]
+SUMS = [T.StructField("n", T.LongType()), T.StructField("label_sum", T.DoubleType())]
+VALUE_SCHEMA = T.StructType([
+    T.StructField(UNIT_PRICE, T.DoubleType()), T.StructField(AREA, T.DoubleType()),
+    T.StructField("is_train", T.BooleanType()), *SUMS,
+])
+CATEGORY_SCHEMA = T.StructType([
+    T.StructField("feature", T.StringType()), T.StructField("category", T.StringType()),
+    T.StructField(UNIT_PRICE, T.DoubleType()), T.StructField(AREA, T.DoubleType()), *SUMS,
+])
+
+
+class RunningSums:
+    """Counts and label sums by key, one version per batch: version ``n`` is version
+    ``n - 1`` plus batch ``n``, so replaying a batch rewrites the same version."""
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+        self.path, self.keys, self.schema = path.rstrip("/"), list(keys), schema
+
+    def read(self, spark: SparkSession, version: int) -> DataFrame:
+        if version < 0:
+            return spark.createDataFrame([], self.schema)
+        try:
+            return spark.read.schema(self.schema).parquet(f"{self.path}/v{version}")
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+
+    def upsert(self, partial: DataFrame, version: int) -> DataFrame:
+        spark = partial.sparkSession
+        merged = self.read(spark, version - 1).unionByName(partial).groupBy(*self.keys).agg(
+            F.sum("n").cast("bigint").alias("n"), F.sum("label_sum").alias("label_sum")
+        )
+        merged.write.mode("overwrite").parquet(f"{self.path}/v{version}")
+        return self.read(spark, version)
+
+
+def batch_sums(batch: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Partial sums of one batch of clean listings: value cells and training categories."""
+    labelled = split_flag(add_price_label(batch))
+    values = labelled.groupBy(*VALUE_KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("label_sum"))
+    cats = category_rows(labelled.where(F.col("is_train")), cols, extra=[UNIT_PRICE, AREA, LABEL])
+    categories = cats.where(F.col("category").isNotNull()).groupBy(*CATEGORY_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("label_sum")
+    )
+    return values, categories
+
+
+def _discrete_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float]:
+    """x_k with k = max(1, ceil(p n)) from a value histogram (one row per distinct value)."""
+    hist = values.groupBy(col).agg(F.sum("n").alias("c"))
+    cum = hist.withColumn("_cum", F.sum("c").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)))
+    total = hist.agg(F.sum("c")).first()[0] or 0
+    out = []
+    for p in probs:
+        per_mille = round(p * 1000)
+        k = max(1, -(-per_mille * total // 1000))
+        out.append(cum.where(F.col("_cum") >= k).agg(F.min(col)).first()[0])
+    return out
+
 
-from estatelens.plans.training import fit_encodings, training_rows
-from estatelens.schemas import CLEAN_SCHEMA
-from estatelens.streaming.tables import BatchTable, PublishedTable, run_until_caught_up
+def maps_from_sums(values: DataFrame, categories: DataFrame) -> DataFrame:
+    """Encoding maps (feature, category, n, encoded) from the running sums."""
+    bounds = {}
+    for col in (UNIT_PRICE, AREA):
+        lo, hi = _discrete_quantiles(values, col, FENCE_PROBS)
+        w = hi - lo
+        bounds[col] = (lo - FENCE_WIDTH * w, hi + FENCE_WIDTH * w)
+    inside = F.col(UNIT_PRICE).between(*bounds[UNIT_PRICE]) & F.col(AREA).between(*bounds[AREA])
+    prior_row = values.where(inside & F.col("is_train")).agg(F.sum("label_sum"), F.sum("n")).first()
+    prior = prior_row[0] / prior_row[1]
+    sums = categories.where(inside).groupBy("feature", "category").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("label_sum").alias("_sum")
+    )
+    encoded = (F.col("_sum") + F.lit(ENCODING_SMOOTHING * prior)) / (F.col("n") + F.lit(ENCODING_SMOOTHING))
+    return sums.select("feature", "category", "n", encoded.alias("encoded"))
 
 
 def encoding_stream(stream: DataFrame, state: str, published: str, checkpoint: str) -> DataFrame:
-    """Keep the encoding maps current as clean listings arrive.
-
-    Arriving listings are added to the state batch by batch; after each batch the
-    fence, split, prior and per-category sums and counts are recomputed over all listings
-    so far and the maps published. The fence depends on quantiles of every listing, so
-    a category's sums cannot be final before the table is; recomputing from the state
-    keeps the result independent of batch boundaries and arrival order.
-    """
-    table = BatchTable(state, CLEAN_SCHEMA)
+    """Keep the encoding maps current as clean listings arrive, by upserting running
+    sums and counts and publishing the maps after each batch."""
+    values_state = RunningSums(f"{state}/values", VALUE_KEYS, VALUE_SCHEMA)
+    category_state = RunningSums(f"{state}/categories", CATEGORY_KEYS, CATEGORY_SCHEMA)
     out = PublishedTable(published)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        maps, _, _ = fit_encodings(training_rows(table.read(batch.sparkSession)))
-        out.publish(maps, batch_id)
+        values, categories = batch_sums(batch)
+        out.publish(maps_from_sums(values_state.upsert(values, batch_id), category_state.upsert(categories, batch_id)),
+                    batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return out.read(stream.sparkSession)
