@@ -53,3 +53,20 @@ def test_registry_merge_is_idempotent_and_order_free(spark):
     by_id = {r.first_row_id: r for r in in_order.read(spark).collect()}
     assert set(by_id) == {1, 5}
     assert by_id[1].postings == 2 and by_id[5].postings == 1
+
+
+def test_clean_stream_resumed_equals_batch_cleaning(spark):
+    from estatelens.plans.cleaning import clean_raw_listings, read_raw_listings
+    from estatelens.streaming.listings import clean_listing_stream
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+
+    raw = read_raw_listings(spark, f"{data_dir('sf0.001')}/raw_listings.parquet")
+    landing = fresh_path(spark, "test_clean_landing")
+    run = fresh_path(spark, "test_clean_stream")
+    early = F.col("ingested_at") < F.lit("2020-03-01").cast("timestamp")
+    raw.where(early).coalesce(1).write.parquet(f"{landing}/a")
+    clean_listing_stream(raw_line_stream(spark, f"{landing}/*"), f"{run}/state", f"{run}/clean", f"{run}/ck")
+    raw.where(~early).coalesce(1).write.parquet(f"{landing}/b")
+    resumed = clean_listing_stream(raw_line_stream(spark, f"{landing}/*"), f"{run}/state", f"{run}/clean", f"{run}/ck")
+    assert_same_rows(resumed.collect(), clean_raw_listings(raw).collect(), resumed.columns)
