@@ -10,28 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators.analytics import (
-    approximate_price_quantiles,
-    median_price_by,
-    monthly_price_index,
-    peer_group_stats,
-    utc_date,
-    iso_date,
-)
-from estatelens.operators.analytics import ward_name_conflicts as find_ward_name_conflicts
-from estatelens.operators.cleaning import remove_group_outliers
-from estatelens.operators.encoding import fence_bounds, fence_quantiles
-from estatelens.operators.parsing import (
-    extract_street as add_street,
-    parse_area as parse_area_column,
-    parse_counts,
-    parse_price,
-    strip_admin_words as strip_location_words,
-)
-from estatelens.operators.profiling import describe_numeric as summarise_numeric
-from estatelens.operators.profiling import first_rows, location_hierarchy as district_wards
-from estatelens.operators.profiling import profile_columns as column_profile
-from estatelens.operators.raw import dedup_listings, distinct_lines, drop_noise_columns as drop_noise, rename_headers
+from estatelens import functions as fx
+from estatelens.operators import analytics, encoding, parsing, profiling
+from estatelens.operators import cleaning as rules
+from estatelens.operators import raw as raw_ops
 from estatelens.plans.cleaning import (
     NUMERIC_CLEAN_COLUMNS,
     export_rows,
@@ -41,17 +23,13 @@ from estatelens.plans.cleaning import (
     read_raw_listings,
     run_cleaning_job,
 )
-from estatelens.functions import parse_measure, parse_top_coded_count, round_half_even
-from estatelens.functions import parse_unit_price as parse_unit_price_text
-from estatelens.operators.cleaning import filter_valid_ranges as keep_valid_ranges
-from estatelens.operators.raw import prepare_raw
 from estatelens.schemas import (
     AREA,
     CLEAN_SCHEMA,
     CONTENT_COLUMNS,
     MEASURE_SUFFIXES,
-    TOP_CODED_COUNTS,
     RAW_SCHEMA,
+    TOP_CODED_COUNTS,
     UNIT_PRICE,
     UNKNOWN_LEGAL_PAPER,
 )
@@ -69,7 +47,7 @@ def clean_table(spark: SparkSession, base: str) -> DataFrame:
 
 def _renamed_rows(spark: SparkSession, base: str) -> DataFrame:
     """Distinct export lines, tokens nulled, in working names."""
-    return rename_headers(export_rows(raw_table(spark, base)))
+    return raw_ops.rename_headers(export_rows(raw_table(spark, base)))
 
 
 # Raw export: reading and reshaping ------------------------------------------------------
@@ -82,22 +60,22 @@ def raw_missing_tokens_to_null(spark: SparkSession, base: str) -> DataFrame:
 
 def rename_raw_headers(spark: SparkSession, base: str) -> DataFrame:
     """Distinct export lines under working column names, values untouched."""
-    return rename_headers(distinct_lines(raw_table(spark, base)))
+    return raw_ops.rename_headers(raw_ops.distinct_lines(raw_table(spark, base)))
 
 
 def drop_noise_columns(spark: SparkSession, base: str) -> DataFrame:
     """Every export line (copies included) without index, length and width."""
-    return drop_noise(rename_headers(raw_table(spark, base))).select(*CONTENT_COLUMNS, "ingested_at")
+    return raw_ops.drop_noise_columns(raw_ops.rename_headers(raw_table(spark, base))).select(*CONTENT_COLUMNS, "ingested_at")
 
 
 def dedup_raw_listings(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct listing content with its smallest row id and copy count."""
-    return dedup_listings(prepare_raw(raw_table(spark, base)))
+    return raw_ops.dedup_listings(raw_ops.prepare_raw(raw_table(spark, base)))
 
 
 def preview_first_rows(spark: SparkSession, base: str) -> DataFrame:
     """The first ten export lines by row id, as stored."""
-    return first_rows(raw_table(spark, base), 10, "row_id")
+    return profiling.first_rows(raw_table(spark, base), 10, "row_id")
 
 
 def raw_row_count_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -109,23 +87,23 @@ def raw_row_count_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strip_admin_words(spark: SparkSession, base: str) -> DataFrame:
-    return strip_location_words(_renamed_rows(spark, base)).select("row_id", "district", "ward")
+    return parsing.strip_admin_words(_renamed_rows(spark, base)).select("row_id", "district", "ward")
 
 
 def extract_street(spark: SparkSession, base: str) -> DataFrame:
-    return add_street(_renamed_rows(spark, base)).select("row_id", "street")
+    return parsing.extract_street(_renamed_rows(spark, base)).select("row_id", "street")
 
 
 def parse_floor_and_room_counts(spark: SparkSession, base: str) -> DataFrame:
-    return parse_counts(_renamed_rows(spark, base)).select("row_id", "num_floors", "num_bed_rooms")
+    return parsing.parse_counts(_renamed_rows(spark, base)).select("row_id", "num_floors", "num_bed_rooms")
 
 
 def parse_area(spark: SparkSession, base: str) -> DataFrame:
-    return parse_area_column(_renamed_rows(spark, base)).select("row_id", AREA)
+    return parsing.parse_area(_renamed_rows(spark, base)).select("row_id", AREA)
 
 
 def parse_unit_price(spark: SparkSession, base: str) -> DataFrame:
-    return parse_price(_renamed_rows(spark, base)).select("row_id", UNIT_PRICE)
+    return parsing.parse_price(_renamed_rows(spark, base)).select("row_id", UNIT_PRICE)
 
 
 def fill_unknown_legal_paper(spark: SparkSession, base: str) -> DataFrame:
@@ -135,8 +113,8 @@ def fill_unknown_legal_paper(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_valid_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Export lines whose parsed area, unit price and floors are plausible."""
-    parsed = parse_price(parse_area_column(parse_counts(_renamed_rows(spark, base))))
-    return keep_valid_ranges(parsed).select("row_id", AREA, UNIT_PRICE, "num_floors")
+    parsed = parsing.parse_price(parsing.parse_area(parsing.parse_counts(_renamed_rows(spark, base))))
+    return rules.filter_valid_ranges(parsed).select("row_id", AREA, UNIT_PRICE, "num_floors")
 
 
 def parse_failure_report(spark: SparkSession, base: str) -> DataFrame:
@@ -149,10 +127,10 @@ def parse_failure_report(spark: SparkSession, base: str) -> DataFrame:
 
     rows = _renamed_rows(spark, base)
     parsed = {
-        "floors": ("num_floors", parse_top_coded_count("num_floors", *TOP_CODED_COUNTS["num_floors"], MEASURE_SUFFIXES["num_floors"])),
-        "bedrooms": ("num_bed_rooms", parse_top_coded_count("num_bed_rooms", *TOP_CODED_COUNTS["num_bed_rooms"], MEASURE_SUFFIXES["num_bed_rooms"])),
-        "area": (AREA, parse_measure(AREA, MEASURE_SUFFIXES[AREA])),
-        "unit_price": (UNIT_PRICE, parse_unit_price_text(UNIT_PRICE)),
+        "floors": ("num_floors", fx.parse_top_coded_count("num_floors", *TOP_CODED_COUNTS["num_floors"], MEASURE_SUFFIXES["num_floors"])),
+        "bedrooms": ("num_bed_rooms", fx.parse_top_coded_count("num_bed_rooms", *TOP_CODED_COUNTS["num_bed_rooms"], MEASURE_SUFFIXES["num_bed_rooms"])),
+        "area": (AREA, fx.parse_measure(AREA, MEASURE_SUFFIXES[AREA])),
+        "unit_price": (UNIT_PRICE, fx.parse_unit_price(UNIT_PRICE)),
     }
     cells = rows.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("field"), F.col(c).alias("text"), value.isNull().alias("failed"))
@@ -181,21 +159,21 @@ def clean_raw_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_count_medians(spark: SparkSession, base: str) -> DataFrame:
     """Counts of kept listings after the median cascade, with the level that set each."""
-    imputed = imputed_listings(prepare_raw(raw_table(spark, base)))
+    imputed = imputed_listings(raw_ops.prepare_raw(raw_table(spark, base)))
     return imputed.select("listing_id", "num_floors", "num_bed_rooms", "floors_level", "bedrooms_level")
 
 
 def round_counts_half_even(spark: SparkSession, base: str) -> DataFrame:
-    imputed = imputed_listings(prepare_raw(raw_table(spark, base)))
+    imputed = imputed_listings(raw_ops.prepare_raw(raw_table(spark, base)))
     return imputed.select(
-        "listing_id", round_half_even("num_floors").alias("num_floors"),
-        round_half_even("num_bed_rooms").alias("num_bed_rooms"),
+        "listing_id", fx.round_half_even("num_floors").alias("num_floors"),
+        fx.round_half_even("num_bed_rooms").alias("num_bed_rooms"),
     )
 
 
 def remove_group_price_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Clean listings whose unit price lies inside their peer group's fence."""
-    kept = remove_group_outliers(clean_table(spark, base))
+    kept = rules.remove_group_outliers(clean_table(spark, base))
     return kept.select("listing_id", "district", "type_of_housing", UNIT_PRICE)
 
 
@@ -209,13 +187,13 @@ def quarantine_invalid_raw_listings(spark: SparkSession, base: str) -> DataFrame
 
 def district_median_unit_price(spark: SparkSession, base: str) -> DataFrame:
     """Median unit price per district after deduplication, range filter and outliers."""
-    kept = kept_listings(prepare_raw(raw_table(spark, base)))
-    return median_price_by(kept, ["district"])
+    kept = kept_listings(raw_ops.prepare_raw(raw_table(spark, base)))
+    return analytics.median_price_by(kept, ["district"])
 
 
 def repost_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per raw district value: listings, reposted listings and extra lines."""
-    groups = dedup_listings(prepare_raw(raw_table(spark, base)))
+    groups = raw_ops.dedup_listings(raw_ops.prepare_raw(raw_table(spark, base)))
     return groups.groupBy("district").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count(F.when(F.col("copies") >= 2, 1)).alias("reposted"),
@@ -225,15 +203,15 @@ def repost_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def late_raw_listings(spark: SparkSession, base: str) -> DataFrame:
     """Export lines that landed more than 30 days after their posting date."""
-    rows = distinct_lines(raw_table(spark, base))
-    dated = rows.select("row_id", iso_date("ngay").alias("posted"), "ingested_at")
-    delay = F.datediff(utc_date("ingested_at"), F.col("posted")).cast("int")
+    rows = raw_ops.distinct_lines(raw_table(spark, base))
+    dated = rows.select("row_id", analytics.iso_date("ngay").alias("posted"), "ingested_at")
+    delay = F.datediff(analytics.utc_date("ingested_at"), F.col("posted")).cast("int")
     return dated.withColumn("delay_days", delay).where(F.col("delay_days") > 30)
 
 
 def approx_distinct_streets_per_district(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct streets per stripped district (HyperLogLog++, 1% std error)."""
-    rows = add_street(strip_location_words(_renamed_rows(spark, base)))
+    rows = parsing.extract_street(parsing.strip_admin_words(_renamed_rows(spark, base)))
     return rows.where(F.col("district").isNotNull()).groupBy("district").agg(
         F.approx_count_distinct("street", 0.01).alias("streets")
     )
@@ -243,41 +221,41 @@ def approx_distinct_streets_per_district(spark: SparkSession, base: str) -> Data
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:
-    return column_profile(clean_table(spark, base))
+    return profiling.profile_columns(clean_table(spark, base))
 
 
 def describe_numeric(spark: SparkSession, base: str) -> DataFrame:
-    return summarise_numeric(clean_table(spark, base), NUMERIC_CLEAN_COLUMNS)
+    return profiling.describe_numeric(clean_table(spark, base), NUMERIC_CLEAN_COLUMNS)
 
 
 def location_hierarchy(spark: SparkSession, base: str) -> DataFrame:
-    return district_wards(clean_table(spark, base))
+    return profiling.location_hierarchy(clean_table(spark, base))
 
 
 def peer_group_price_stats(spark: SparkSession, base: str) -> DataFrame:
-    return peer_group_stats(clean_table(spark, base))
+    return analytics.peer_group_stats(clean_table(spark, base))
 
 
 def ward_price_per_m2(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_table(spark, base).where(F.col("ward").isNotNull())
-    return median_price_by(clean, ["district", "ward"])
+    return analytics.median_price_by(clean, ["district", "ward"])
 
 
 def district_monthly_price_index(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_price_index(clean_table(spark, base))
+    return analytics.monthly_price_index(clean_table(spark, base))
 
 
 def ward_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
-    return find_ward_name_conflicts(clean_table(spark, base))
+    return analytics.ward_name_conflicts(clean_table(spark, base))
 
 
 def approx_district_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return approximate_price_quantiles(clean_table(spark, base))
+    return analytics.approximate_price_quantiles(clean_table(spark, base))
 
 
 def approx_quantile_fence(spark: SparkSession, base: str) -> DataFrame:
     """The 5/95 trimming fence from sketch quantiles (rank error at most n / 100000)."""
-    return fence_bounds(fence_quantiles(clean_table(spark, base), approximate=True)).select(
+    return encoding.fence_bounds(encoding.fence_quantiles(clean_table(spark, base), approximate=True)).select(
         "price_lo", "price_hi", "area_lo", "area_hi"
     )
 
