@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,20 +69,54 @@ def hourly_request_counts(stream: DataFrame, max_delay_hours: int = 2) -> DataFr
     return counts.select("district", F.col("window.start").alias("window_start"), "requests")
 
 
+def _closed_before(counts: DataFrame, max_delay_hours: int):
+    """Windows ending at or before this time can no longer change.
+
+    Requests arrive in order of receipt and count only if received within the allowed
+    delay, so any later request was sent after (latest request sent so far - delay);
+    the latest window start is a lower bound of that latest send time.
+    """
+    latest = counts.agg(F.max("window_start")).first()[0]
+    if latest is None:
+        return None
+    return latest - dt.timedelta(hours=max_delay_hours)
+
+
 def hourly_count_stream(stream: DataFrame, published: str, checkpoint: str, max_delay_hours: int = 2) -> DataFrame:
-    """Maintain the hourly counts table: each batch's changed windows replace their rows,
-    and the merged table is published as a new version."""
+    """Maintain the hourly counts as requests arrive.
+
+    Each batch's changed windows replace their rows in the counts table, which is
+    published as a new version (batch n merges into version n - 1, so a replayed batch
+    gives the same version). Windows that can no longer change are also appended, each
+    exactly once, to ``<published>/_final``: a window is closed once its end is at or
+    before the latest window start minus the allowed delay.
+    """
     out = PublishedTable(published)
+    closed = BatchTable(f"{published}/_final", HOURLY_SCHEMA)
+    hour = F.expr("INTERVAL 1 HOUR")
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        version = out.latest_version(spark)
-        current = out.read(spark) if version is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+        current = out.read_version(spark, batch_id - 1, HOURLY_SCHEMA)
         keys = [current["district"].eqNullSafe(updates["district"]), current["window_start"] == updates["window_start"]]
         kept = current.join(updates, keys, "left_anti")
         out.publish(kept.unionByName(updates.select(*HOURLY_SCHEMA.fieldNames())), batch_id)
+        merged = out.read_version(spark, batch_id, HOURLY_SCHEMA)
+        before, now = _closed_before(current, max_delay_hours), _closed_before(merged, max_delay_hours)
+        if now is None:
+            return
+        ends = F.col("window_start") + hour
+        newly = merged.where(ends <= F.lit(now))
+        if before is not None:
+            newly = newly.where(ends > F.lit(before))
+        closed.write(newly, batch_id)
 
     counts = hourly_request_counts(stream, max_delay_hours)
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     spark = stream.sparkSession
     return out.read(spark) if out.latest_version(spark) is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+
+
+def closed_hourly_counts(spark: SparkSession, published: str) -> DataFrame:
+    """The windows the hourly stream has closed, each emitted once."""
+    return BatchTable(f"{published}/_final", HOURLY_SCHEMA).read(spark)

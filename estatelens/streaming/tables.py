@@ -64,6 +64,13 @@ class PublishedTable:
             raise FileNotFoundError(f"nothing published at {self.path}")
         return spark.read.parquet(f"{self.path}/v{version}")
 
+    def read_version(self, spark: SparkSession, version: int, schema: T.StructType) -> DataFrame:
+        """A given version, or an empty table if it was never written."""
+        try:
+            return spark.read.schema(schema).parquet(f"{self.path}/v{version}")
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of the Parquet files landing in ``path``, oldest first."""

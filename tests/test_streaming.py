@@ -70,3 +70,30 @@ def test_clean_stream_resumed_equals_batch_cleaning(spark):
     raw.where(~early).coalesce(1).write.parquet(f"{landing}/b")
     resumed = clean_listing_stream(raw_line_stream(spark, f"{landing}/*"), f"{run}/state", f"{run}/clean", f"{run}/ck")
     assert_same_rows(resumed.collect(), clean_raw_listings(raw).collect(), resumed.columns)
+
+
+def test_hourly_counts_close_each_window_once(spark):
+    from estatelens.schemas import QUOTE_REQUEST_SCHEMA
+    from estatelens.streaming.requests import closed_hourly_counts, hourly_count_stream, request_stream
+
+    def request(rid, hour, minute, delay_minutes=0, district="A"):
+        # Made-up quote requests for the test.
+        sent = dt.datetime(2020, 10, 1, hour, minute)
+        return (rid, sent, sent + dt.timedelta(minutes=delay_minutes), district,
+                None, None, None, 50.0, 3, None, None)
+
+    batches = [
+        [request(1, 0, 5), request(2, 0, 40), request(2, 0, 40)],
+        [request(3, 1, 10), request(4, 0, 50, delay_minutes=150)],  # 4 is too late
+        [request(5, 4, 0), request(6, 1, 30, district="B")],
+    ]
+    landing = fresh_path(spark, "test_hourly_landing")
+    run = fresh_path(spark, "test_hourly")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, QUOTE_REQUEST_SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
+    counts = hourly_count_stream(request_stream(spark, f"{landing}/*"), f"{run}/counts", f"{run}/ck")
+    got = {(r.district, r.window_start.hour): r.requests for r in counts.collect()}
+    assert got == {("A", 0): 2, ("A", 1): 1, ("A", 4): 1, ("B", 1): 1}
+    closed = [(r.district, r.window_start.hour, r.requests) for r in closed_hourly_counts(spark, f"{run}/counts").collect()]
+    assert len(closed) == len(set(closed))
+    assert set(closed) == {("A", 0, 2), ("A", 1, 1), ("B", 1, 1)}
