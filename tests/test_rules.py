@@ -1,4 +1,7 @@
-"""Golden cases of each cleaning, encoding, blending and quoting rule on small tables."""
+"""Golden cases of each cleaning, encoding, blending and quoting rule on small tables.
+
+Every listing, address, price and request value in this module is made up for the tests.
+"""
 
 import math
 
