@@ -19,6 +19,7 @@ from estatelens.plans.cleaning import (
     export_rows,
     imputed_listings,
     kept_listings,
+    quarantined_listings,
     raw_stage_counts,
     read_raw_listings,
     run_cleaning_job,
@@ -185,6 +186,15 @@ def quarantine_invalid_raw_listings(spark: SparkSession, base: str) -> DataFrame
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Data-quality summary: rejected export lines per first failed rule, and their share
+    of all distinct export lines."""
+    raw = raw_table(spark, base)
+    lines = raw.agg(F.count_distinct("row_id")).first()[0]
+    counts = quarantined_listings(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.withColumn("share", F.col("lines") / F.lit(lines))
+
+
 def district_median_unit_price(spark: SparkSession, base: str) -> DataFrame:
     """Median unit price per district after deduplication, range filter and outliers."""
     kept = kept_listings(raw_ops.prepare_raw(raw_table(spark, base)))

@@ -235,6 +235,11 @@ WHERE c.pre IS NOT NULL
 UNION ALL
 SELECT DISTINCT row_id, 'duplicate' FROM tok WHERE row_id NOT IN (SELECT listing_id FROM dedup)"""
 
+QUARANTINE_REASON_COUNTS = (
+    "SELECT reason, count(*) AS lines, count(*) / (SELECT count(DISTINCT row_id) FROM raw_listings) AS share\n"
+    "FROM (" + QUARANTINE_INVALID_RAW_LISTINGS + ") q GROUP BY reason"
+)
+
 REPOST_GROUPS = _with(TOKEN_ROWS, DEDUP) + """
 SELECT district, count(*) AS listings, count(*) FILTER (WHERE copies >= 2) AS reposted,
        CAST(sum(copies - 1) AS BIGINT) AS extra_lines
@@ -458,7 +463,7 @@ def reference_sql() -> dict[str, str]:
         "extract_street", "parse_floor_and_room_counts", "parse_area", "parse_unit_price",
         "fill_unknown_legal_paper", "filter_valid_ranges", "parse_failure_report", "clean_raw_listings",
         "impute_count_medians", "round_counts_half_even", "district_median_unit_price",
-        "quarantine_invalid_raw_listings", "repost_groups", "late_raw_listings",
+        "quarantine_invalid_raw_listings", "quarantine_reason_counts", "repost_groups", "late_raw_listings",
         "remove_group_price_outliers", "profile_columns", "describe_numeric", "location_hierarchy",
         "peer_group_price_stats", "ward_price_per_m2", "district_monthly_price_index", "ward_name_conflicts",
         "csv_round_trip_clean_listings", "add_price_label", "price_area_quantiles", "trim_quantile_fence",
