@@ -32,3 +32,16 @@ def test_scan_reads_only_needed_columns(spark):
 def test_filter_reaches_the_scan(spark):
     text = plan_text(listing_jobs.ward_price_per_m2(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(ward)]" in text
+
+
+def test_resubmission_window_is_spread_over_time_buckets(spark):
+    text = plan_text(quote_jobs.quote_request_dedup(spark, data_dir("sf0.001")))
+    windows = [line for line in text.splitlines() if "Window [" in line or "Window[" in line]
+    assert windows, "expected a window over equal forms"
+    for line in windows:
+        assert "_bucket" in line and "windowspecdefinition(district" in line
+
+
+def test_group_statistics_are_broadcast(spark):
+    text = plan_text(listing_jobs.district_median_unit_price(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
