@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,9 @@ from estatelens.session import cut_lineage
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8_000
-MAX_CACHED_WORDS = 1_000_000
+BATCH_TEXTS = 500
+MAX_CACHED_WORDS = 300_000
+CLOSING = frozenset(".,;:!?")
 PIECES = "id long, copy long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -31,24 +34,57 @@ class WordTokenizer:
     """Token ids of whole texts from a ``tokenizers`` file that never joins text across a space.
 
     Equal words give equal ids, so each distinct word is tokenised once and remembered.
+    The file must lower-case and split letters from punctuation, so a word is looked up in
+    lower case and without its closing punctuation mark.
     """
 
+    SEPARATOR = "<|endoftext|>"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.separator_id = self.tokenizer.token_to_id(self.SEPARATOR)
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        if word[-1:] in CLOSING and word[-2:-1].isalpha():
+            word, mark = word[:-1], word[-1]
+        else:
+            mark = ""
+        return (word.lower() if word.isascii() and "<|" not in word else word), mark
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word: all are encoded in one call, with a special token between them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([self.SEPARATOR.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))
+        raw = ids.tobytes()
+        return [raw[first:end] for first, end in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > MAX_CACHED_WORDS:
+            self.known.clear()
         known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        parts = {w: self._parts(w) for w in words if w not in known}
+        needed = {p for pair in parts.values() for p in pair if p not in known}
+        plain = [w for w in needed if self.SEPARATOR not in w]
+        known.update(zip(plain, self._encode_words(plain)) if plain else ())
+        for w in needed.difference(plain):
+            known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+        known.update({w: known[stem] + known[mark] for w, (stem, mark) in parts.items()})
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*split))
+        for words in split:
+            yield np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which keeps its known words from task to task."""
+    return WordTokenizer(path)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +140,11 @@ def tokenise_and_cut(docs: DataFrame, tokenizer_file: str, sequence_tokens: int
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_file)
-        for batch in batches:
+        tokenizer = load_tokenizer(tokenizer_file)
+        for batch in (b[at : at + BATCH_TEXTS] for b in batches for at in range(0, len(b), BATCH_TEXTS)):
             out = []
-            for id_, copy, text in zip(batch["id"], batch["copy"], batch["text"]):
-                ids = np.append(tokenizer.encode(text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+            for id_, copy, tokens in zip(batch["id"], batch["copy"], tokenizer.encode_all(batch["text"].tolist())):
+                ids = np.append(tokens, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     piece = ids[start : start + sequence_tokens]
                     out.append((id_, copy, start, len(piece), len(ids), piece.tobytes()))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.decontaminate import report_contamination
 from estatelens.llm.exact_dedup import resolve_copies
+from estatelens.llm.main_text import extract_main_text
 from estatelens.llm.packing import pack_documents
 from estatelens.llm.pseudonyms import pseudonymise
-from estatelens.llm.quality import ACCEPT_FROM, score_quality, train_on_labels
+from estatelens.llm.quality import ACCEPT_FROM, QualityModel, score_quality, train_on_labels
+from estatelens.llm.repeated_spans import remove_repeats
 from estatelens.llm.sharding import shard_documents
+from estatelens.llm.similar_sets import link_documents
 from estatelens.llm.text import or_empty
 from estatelens.llm.url_filter import judge_urls
 from estatelens.session import read_table
@@ -26,6 +29,11 @@ PSEUDONYM_SECRET = "corpus"
 HELD_OUT = F.crc32(F.col("id").cast("string")) % 5 == 0
 
 
+def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article text."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and place in it, with near-equal bytes in all shards."""
     text = F.col("text")
@@ -43,12 +51,21 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymise(read_table(spark, folder, "documents"), PSEUDONYM_SECRET).select("doc_id", "text", "n_replaced")
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicate texts that every document belongs to."""
+    return link_documents(read_table(spark, folder, "documents"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
+    """A quality classifier trained on the labels of ``docs`` outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return train_on_labels(docs.select(F.col("doc_id").alias("id"), "text"), labels, ~HELD_OUT)
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and the decision taken on it."""
-    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    model = train_on_labels(docs, labels, ~HELD_OUT)
-    return score_quality(docs, model).select(
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs.select(F.col("doc_id").alias("id"), "text"), quality_model(spark, docs, folder)).select(
         F.col("id").alias("doc_id"), F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"),
     )
@@ -61,6 +78,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats long passages, and what is left without them."""
+    cut = remove_repeats(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return cut.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     report = report_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
