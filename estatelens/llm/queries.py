@@ -26,7 +26,7 @@ from estatelens.session import read_table
 SHARDS = 8
 PSEUDONYM_SECRET = "corpus"
 # Labels of the documents in this fifth are kept for measuring the classifier.
-HELD_OUT = F.crc32(F.col("id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(cast(id AS string)) % 5 = 0"
 
 
 def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +59,14 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
     """A quality classifier trained on the labels of ``docs`` outside the held-out fifth."""
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    return train_on_labels(docs.select(F.col("doc_id").alias("id"), "text"), labels, ~HELD_OUT)
+    return train_on_labels(docs.select(F.col("doc_id").alias("id"), "text"), labels, ~F.expr(HELD_OUT))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and the decision taken on it."""
     docs = read_table(spark, folder, "documents")
     return score_quality(docs.select(F.col("doc_id").alias("id"), "text"), quality_model(spark, docs, folder)).select(
-        F.col("id").alias("doc_id"), F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+        F.col("id").alias("doc_id"), F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted"),
     )
 
