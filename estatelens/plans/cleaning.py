@@ -9,8 +9,6 @@ and every later statistic reads them from there.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from estatelens.operators.cleaning import fill_constant, impute_median_cascade,
 from estatelens.operators.parsing import parse_listing_fields
 from estatelens.operators.profiling import describe_numeric, profile_columns, stage_counts
 from estatelens.operators.raw import dedup_listings, distinct_lines, drop_noise_columns, prepare_raw
-from estatelens.session import cut_lineage
-from estatelens.sources.csv_io import read_clean_csv, write_clean_listings
+from estatelens.session import cut_lineage, stage_tables_removed
+from estatelens.sources.csv_io import read_clean_csv, read_raw_csv, write_clean_listings
 from estatelens.schemas import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -31,14 +29,14 @@ from estatelens.schemas import (
     UNKNOWN_LEGAL_PAPER,
 )
 
-log = logging.getLogger(__name__)
-
 COUNT_LEVEL_COLUMNS = {"num_floors": "floors_level", "num_bed_rooms": "bedrooms_level"}
 NUMERIC_CLEAN_COLUMNS = ["num_floors", "num_bed_rooms", "squared_meter_area", "price_in_million_per_square_meter"]
 
 
-def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw export (Parquet) with its declared all-text schema."""
+def read_raw_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read the raw export: Parquet with its declared all-text schema, or CSV as delivered."""
+    if fmt == "csv":
+        return read_raw_csv(spark, path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
@@ -80,6 +78,11 @@ def clean_prepared_listings(prepared: DataFrame, parsed: DataFrame | None = None
     return done.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_SCHEMA.fields])
 
 
+def clean_parsed_listings(parsed: DataFrame) -> DataFrame:
+    """Clean table from deduplicated, parsed listings."""
+    return clean_prepared_listings(parsed, parsed)
+
+
 def clean_raw_listings(raw: DataFrame) -> DataFrame:
     """The clean listing table from the raw export."""
     return clean_prepared_listings(prepare_raw(raw))
@@ -115,30 +118,36 @@ def raw_stage_counts(raw: DataFrame, deduplicated: DataFrame | None = None) -> D
 
 
 def run_cleaning_job(
-    spark: SparkSession, raw_path: str, clean_path: str, quarantine_path: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    raw_path: str,
+    clean_path: str,
+    quarantine_path: str | None = None,
+    fmt: str = "parquet",
+    raw_fmt: str = "parquet",
 ) -> DataFrame:
-    """Read the raw export, write the clean table (Parquet or CSV), report, and return it re-read.
+    """Read the raw export (Parquet or CSV), write the clean table (Parquet or CSV), report, and return it re-read.
 
-    Stage counts, the column profile and the numeric summary are written as small
-    tables under ``<clean_path>_reports`` and logged. The quarantine table, if asked
-    for, is written next to the clean table. All of them share one materialised table of
-    deduplicated, parsed listings.
+    Stage counts, the column profile and the numeric summary are printed and written as
+    small tables under ``<clean_path>_reports``. The quarantine table, if asked for, is
+    written next to the clean table. All of them share one materialised table of
+    deduplicated, parsed listings, which is removed at the end.
     """
-    raw = read_raw_listings(spark, raw_path)
-    prepared = prepare_raw(raw)
-    parsed = parsed_listings(prepared)
-    write_clean_listings(clean_prepared_listings(prepared, parsed), clean_path, fmt)
-    clean = read_clean_csv(spark, clean_path) if fmt == "csv" else spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
-    reports = f"{clean_path.rstrip('/')}_reports"
-    audit = raw_stage_counts(raw, parsed)
-    profile = profile_columns(clean)
-    summary = describe_numeric(clean, NUMERIC_CLEAN_COLUMNS)
-    for name, table in (("stage_counts", audit), ("profile", profile), ("summary", summary)):
-        table.coalesce(1).write.mode("overwrite").parquet(f"{reports}/{name}")
-        for row in spark.read.parquet(f"{reports}/{name}").collect():
-            log.info("%s: %s", name, row.asDict())
-    if quarantine_path:
-        quarantined_listings(raw, parsed).write.mode("overwrite").parquet(quarantine_path)
+    with stage_tables_removed(spark):
+        raw = read_raw_listings(spark, raw_path, raw_fmt)
+        prepared = prepare_raw(raw)
+        parsed = parsed_listings(prepared)
+        write_clean_listings(clean_prepared_listings(prepared, parsed), clean_path, fmt)
+        clean = read_clean_csv(spark, clean_path) if fmt == "csv" else spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
+        reports = f"{clean_path.rstrip('/')}_reports"
+        audit = raw_stage_counts(raw, parsed)
+        profile = profile_columns(clean)
+        summary = describe_numeric(clean, NUMERIC_CLEAN_COLUMNS)
+        for name, table in (("stage_counts", audit), ("profile", profile), ("summary", summary)):
+            table.coalesce(1).write.mode("overwrite").parquet(f"{reports}/{name}")
+            for row in spark.read.parquet(f"{reports}/{name}").collect():
+                print(f"{name}: {row.asDict()}")
+        if quarantine_path:
+            quarantined_listings(raw, parsed).write.mode("overwrite").parquet(quarantine_path)
     return clean
 
 

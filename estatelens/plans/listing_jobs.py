@@ -136,11 +136,11 @@ def parse_failure_report(spark: SparkSession, base: str) -> DataFrame:
     cells = rows.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("field"), F.col(c).alias("text"), value.isNull().alias("failed"))
         for name, (c, value) in parsed.items()
-    ]))).where(F.col("text").isNotNull())
+    ])))
     totals = cells.groupBy("field").agg(
-        F.count(F.lit(1)).alias("present"), F.count(F.when(F.col("failed"), 1)).alias("failed")
+        F.count("text").alias("present"), F.count(F.when(F.col("failed") & F.col("text").isNotNull(), 1)).alias("failed")
     )
-    texts = cells.where("failed").groupBy("field", "text").agg(F.count(F.lit(1)).alias("_n"))
+    texts = cells.where("failed and text is not null").groupBy("field", "text").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("field").orderBy(F.col("_n").desc(), F.col("text"))
     top = texts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 5)
     lists = top.groupBy("field").agg(F.sort_array(F.collect_list(F.struct("_r", "text"))).alias("_l"))
@@ -220,10 +220,10 @@ def late_raw_listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_streets_per_district(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct streets per stripped district (HyperLogLog++, 1% std error)."""
+    """Estimated distinct streets per stripped district (a HyperLogLog sketch, exact for small districts)."""
     rows = parsing.extract_street(parsing.strip_admin_words(_renamed_rows(spark, base)))
     return rows.where(F.col("district").isNotNull()).groupBy("district").agg(
-        F.approx_count_distinct("street", 0.01).alias("streets")
+        F.hll_sketch_estimate(F.hll_sketch_agg("street", 16)).alias("streets")
     )
 
 

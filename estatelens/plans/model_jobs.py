@@ -1,8 +1,8 @@
 """Price-model jobs over ``clean_listings`` (and ``raw_listings`` for the full run).
 
-Jobs that need fitted models use the bundle saved under the shared folder for the
-given input, training and saving it once if it is absent, as a scheduled training
-job followed by scoring jobs would.
+Jobs that need fitted models use the bundle saved under the shared folder for exactly
+the files at hand, training and saving it once if it is absent, as a scheduled training
+job followed by scoring jobs would. Changed files lead to a new model.
 """
 
 from __future__ import annotations
@@ -29,20 +29,21 @@ from estatelens.plans.listing_jobs import clean_table
 from estatelens.plans.training import (
     METRIC_COLUMNS,
     fit_encodings,
-    read_clean_listings,
+    run_training_job,
     score_with_bundle,
     train_price_models as train_models,
     trained_bundle,
     training_rows,
 )
 from estatelens.schemas import AREA, CATEGORICAL_FEATURES, FEATURE_COLUMNS, TOTAL_PRICE, UNIT_PRICE
-from estatelens.session import fresh_path, shared_root
+from estatelens.session import fresh_path, input_fingerprint, shared_root
 from estatelens.sources.bundle import PriceBundle, load_bundle, save_bundle
 
 
 def bundle_path(spark: SparkSession, base: str) -> str:
-    """Where the bundle trained on ``base``'s clean listings is kept."""
-    key = hashlib.sha1(f"{estatelens.__version__}:{base.rstrip('/')}".encode()).hexdigest()[:16]
+    """Where the bundle trained on ``base``'s clean listings, as they are now, is kept."""
+    files = input_fingerprint(spark, f"{base.rstrip('/')}/clean_listings.parquet")
+    key = hashlib.sha1(f"{estatelens.__version__}:{files}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/estatelens/bundles/{key}"
 
 
@@ -80,8 +81,12 @@ def target_prior(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_target_encoding(spark: SparkSession, base: str) -> DataFrame:
-    maps, _, _ = fit_encodings(training_rows(clean_table(spark, base)))
-    return maps
+    """The encoding maps; stored with their prior, as a model bundle holds them."""
+    maps, prior, n_train = fit_encodings(training_rows(clean_table(spark, base)))
+    out = fresh_path(spark, "encodings")
+    maps.write.parquet(f"{out}/encodings")
+    spark.createDataFrame([(prior, n_train)], "prior double, n_train long").coalesce(1).write.parquet(f"{out}/prior")
+    return spark.read.parquet(f"{out}/encodings")
 
 
 def apply_target_encoding(spark: SparkSession, base: str) -> DataFrame:
@@ -124,37 +129,30 @@ def score_models(spark: SparkSession, base: str) -> DataFrame:
 
 def train_price_models(spark: SparkSession, base: str) -> DataFrame:
     """Train on clean listings, save the bundle and the metrics row; return the metrics."""
-    clean = read_clean_listings(spark, f"{base.rstrip('/')}/clean_listings.parquet")
-    run = train_models(clean)
-    save_bundle(run.bundle, bundle_path(spark, base))
-    out = fresh_path(spark, "training_metrics")
-    run.metrics().coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*METRIC_COLUMNS)
+    clean = f"{base.rstrip('/')}/clean_listings.parquet"
+    metrics = run_training_job(spark, clean, bundle_path(spark, base), fresh_path(spark, "training_metrics"))
+    return metrics.select(*METRIC_COLUMNS)
 
 
 def clean_and_train_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """Clean the raw export, store the clean table, re-read it, train and evaluate."""
     run_dir = fresh_path(spark, "end_to_end")
     run_cleaning_job(spark, f"{base.rstrip('/')}/raw_listings.parquet", f"{run_dir}/clean")
-    clean = read_clean_listings(spark, f"{run_dir}/clean")
-    run = train_models(clean)
-    save_bundle(run.bundle, f"{run_dir}/bundle")
-    run.metrics().coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/metrics")
-    return spark.read.parquet(f"{run_dir}/metrics").select(*METRIC_COLUMNS)
+    return run_training_job(spark, f"{run_dir}/clean", f"{run_dir}/bundle", f"{run_dir}/metrics").select(*METRIC_COLUMNS)
 
 
 def save_and_reload_price_bundle(spark: SparkSession, base: str) -> DataFrame:
-    """Blended test-row prices from the bundle in memory and after a save and a reload
-    in a new session."""
-    bundle = price_bundle(spark, base)
-    before = score_with_bundle(_test_rows(spark, base), bundle).select("listing_id", F.col("pred_real").alias("p_before"))
-    path = fresh_path(spark, "bundle_copy")
-    save_bundle(bundle, path)
+    """Blended test-row prices from the freshly fitted bundle, and after it was saved and
+    loaded in a new session."""
+    path = bundle_path(spark, base)
+    fitted = train_models(clean_table(spark, base)).bundle
+    before = score_with_bundle(_test_rows(spark, base), fitted).select("listing_id", F.col("pred_real").alias("p_before"))
+    save_bundle(fitted, path)
     other = spark.newSession()
-    reloaded = load_bundle(other, path)
-    after = score_with_bundle(_test_rows(other, base), reloaded).select("listing_id", F.col("pred_real").alias("p_after"))
-    after.write.mode("overwrite").parquet(f"{path}_scores")
-    return before.join(spark.read.parquet(f"{path}_scores"), "listing_id", "full")
+    after = score_with_bundle(_test_rows(other, base), load_bundle(other, path)).select("listing_id", F.col("pred_real").alias("p_after"))
+    scores = fresh_path(spark, "reloaded_scores")
+    after.write.parquet(scores)
+    return before.join(spark.read.parquet(scores), "listing_id", "full")
 
 
 def listing_price_gap(spark: SparkSession, base: str) -> DataFrame:

@@ -32,20 +32,26 @@ from estatelens.operators.models import (
 )
 from estatelens.operators.profiling import location_hierarchy
 from estatelens.schemas import CATEGORICAL_FEATURES, CLEAN_SCHEMA, FEATURE_COLUMNS, LABEL, TOTAL_PRICE
-from estatelens.session import cut_lineage
+from estatelens.session import cut_lineage, stage_tables_removed
+from estatelens.sources.csv_io import read_clean_csv, read_untyped_clean_csv
 from estatelens.sources.bundle import PriceBundle, bundle_exists, load_bundle, save_bundle
 
+# Feature rows of about 200 bytes in one partition of the training table.
+PARTITION_ROWS = 500_000
 METRIC_COLUMNS = [
     "n_train", "n_test", "r2", "mae", "rmse", "mape", "mean_price", "mae_percent", "rmse_percent",
 ]
 
 
-def read_clean_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a clean listing table with the declared schema; an unreadable path raises."""
-    reader = spark.read.schema(CLEAN_SCHEMA)
+def read_clean_listings(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """Read a clean listing table; an unreadable path or a malformed number raises.
+
+    The schema is the declared one. ``infer`` takes a CSV by header name with types found
+    from the data, also without ``listing_id``.
+    """
     if fmt == "csv":
-        return reader.options(header=True, escape='"', multiLine=True).csv(path)
-    return reader.parquet(path)
+        return read_untyped_clean_csv(spark, path) if infer else read_clean_csv(spark, path)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
 def training_rows(clean: DataFrame, key: str = "listing_id") -> DataFrame:
@@ -67,13 +73,13 @@ def feature_table(rows: DataFrame, maps: DataFrame, prior: float) -> DataFrame:
     model fits and the scoring read the same materialised features.
 
     Tree fitting runs one distributed pass per tree level, so the table is spread evenly
-    over one partition per executor core (adaptive execution would otherwise coalesce a
-    small table into a single partition and leave all but one core idle).
+    over partitions of bounded size, at least one per executor core (adaptive execution
+    would otherwise coalesce a small table into one partition and leave the other cores idle).
     """
     encoded = apply_target_encoding(rows, maps, prior, CATEGORICAL_FEATURES)
     assembled = assemble_features(encoded, FEATURE_COLUMNS)
     keep = ["listing_id", "district", "is_train", LABEL, TOTAL_PRICE, "features", *FEATURE_COLUMNS]
-    parts = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // PARTITION_ROWS))
     return cut_lineage(assembled.select(*keep).repartition(parts), "features")
 
 
@@ -146,21 +152,24 @@ def run_training_job(
     bundle_path: str,
     metrics_path: str | None = None,
     fmt: str = "parquet",
+    infer: bool = False,
     **params,
 ) -> DataFrame:
     """Read clean listings, train, save the bundle and the metrics row; return the metrics."""
-    run = train_price_models(read_clean_listings(spark, clean_path, fmt), **params)
-    save_bundle(run.bundle, bundle_path)
-    metrics = run.metrics()
-    if metrics_path:
-        metrics.coalesce(1).write.mode("overwrite").parquet(metrics_path)
-        return spark.read.parquet(metrics_path)
-    return metrics
+    with stage_tables_removed(spark):
+        run = train_price_models(read_clean_listings(spark, clean_path, fmt, infer), **params)
+        save_bundle(run.bundle, bundle_path)
+        metrics = run.metrics()
+        if metrics_path:
+            metrics.coalesce(1).write.mode("overwrite").parquet(metrics_path)
+            return spark.read.parquet(metrics_path)
+        return spark.createDataFrame(metrics.collect(), metrics.schema)
 
 
 def trained_bundle(clean: DataFrame, bundle_path: str, **params) -> PriceBundle:
     """The bundle saved at ``bundle_path``, training and saving it first if absent."""
     spark = clean.sparkSession
     if not bundle_exists(spark, bundle_path):
-        save_bundle(train_price_models(clean, **params).bundle, bundle_path)
+        with stage_tables_removed(spark):
+            save_bundle(train_price_models(clean, **params).bundle, bundle_path)
     return load_bundle(spark, bundle_path)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Stage tables that this process has written, by the job that will remove them; the last job is the innermost.
+_stage_tables: list[list[str]] = [[]]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,8 +59,48 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     One pass writes the table (``checkpoint()`` would compute the plan twice, once to
     count and once to save); later jobs scan the written files, so a lost executor
-    re-reads them instead of recomputing the whole upstream plan.
+    re-reads them instead of recomputing the whole upstream plan. The table lasts until
+    the surrounding ``stage_tables_removed`` block ends, or else the process.
     """
     path = fresh_path(df.sparkSession, "stages", name)
+    _stage_tables[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that this process has made."""
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    paths.clear()
+
+
+@contextmanager
+def stage_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the stage tables written inside the block when it ends.
+
+    For jobs that write their results: what they return must not read a stage table.
+    """
+    _stage_tables.append([])
+    try:
+        yield
+    finally:
+        _remove(spark, _stage_tables.pop())
+
+
+@atexit.register
+def _remove_remaining() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None and not spark.sparkContext._jsc.sc().isStopped():
+        _remove(spark, _stage_tables[0])
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files under ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files")
+    ).first()
+    return f"{found['n']}-{(found['files'] or 0) % 2**64:016x}"

@@ -7,7 +7,11 @@ are read with ``multiLine``; parallelism comes from the number of part files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,45 +35,74 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).options(**READ_OPTIONS).csv(path)
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of an export by the column names in their first line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value",
+    )
+    first = lines.groupBy("file").agg(F.min(F.struct("block", "place", "value")).alias("line")).select("file", "line.value")
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in first.collect():  # one row per file
+        header = next(csv.reader([row["value"].removeprefix(BYTE_ORDER_MARK)]))
+        files.setdefault(tuple(header), []).append(row["file"])
+    return files
+
+
+def _export_columns(header: Sequence[str]) -> dict[str, str]:
+    """Table column by header name; a header without all ten content columns is rejected."""
+    known = {name: name for name in [*RAW_TEXT_COLUMNS, "ingested_at"]} | {name: "row_id" for name in ROW_ID_HEADERS} | EXPORT_HEADERS
+    found = {known[name]: name for name in header if name in known}
+    if missing := [c for c in RENAME_MAP if c not in found]:
+        raise ValueError(f"raw export header lacks content columns: {missing}")
+    return found
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a raw export CSV (Vietnamese headers, any column order) into the raw table.
 
-    Columns are matched by header name; the twelve export text columns are read as text
-    exactly as written, and empty fields and missing-value tokens become null. A file
-    whose header lacks any of the ten content columns is rejected.
+    Columns are matched by each file's own header; the twelve export text columns are read
+    as text exactly as written, and empty fields and missing-value tokens become null. A
+    file whose header lacks any of the ten content columns is rejected. Without an index
+    column ``row_id`` is a hash of the ten content values, so equal listings share it
+    whatever the file or run. Exports without line breaks inside fields can be read with
+    ``multi_line=False``, which splits large files over many tasks.
     """
-    headers = _header_names(spark, path)
-    by_name = {}
-    for h in headers:
-        name = h[1:] if h.startswith(BYTE_ORDER_MARK) else h
-        if name in EXPORT_HEADERS:
-            by_name[EXPORT_HEADERS[name]] = h
-        elif name in ROW_ID_HEADERS:
-            by_name["row_id"] = h
-        elif name in RAW_TEXT_COLUMNS or name == "ingested_at":
-            by_name[name] = h
-    required = list(RENAME_MAP)
-    missing = [c for c in required if c not in by_name]
-    if missing:
-        raise ValueError(f"raw export header lacks content columns: {missing}")
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
-    text = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
-
-    def column(name: str, dtype: str):
-        if name in by_name:
-            return F.col(f"`{by_name[name]}`").cast(dtype).alias(name)
-        return F.lit(None).cast(dtype).alias(name)
-
-    raw = text.select(
-        column("row_id", "bigint"),
-        *[column(c, "string") for c in RAW_TEXT_COLUMNS],
-        column("ingested_at", "timestamp"),
-    )
-    return null_tokens(raw, RAW_TEXT_COLUMNS)
+    options = READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    parts = []
+    for header, files in sorted(_files_by_header(spark, path).items()):
+        found = _export_columns(header)
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        text = spark.read.schema(schema).options(**options, enforceSchema="true").csv(files)
+
+        def column(name: str, dtype: str) -> Column:
+            source = F.col(f"c{header.index(found[name])}") if name in found else F.lit(None)
+            return source.cast(dtype).alias(name)
+
+        raw = null_tokens(text.select(*[column(c, "string") for c in RAW_TEXT_COLUMNS], column("ingested_at", "timestamp"), column("row_id", "bigint")))
+        if "row_id" not in found:
+            raw = raw.withColumn("row_id", F.xxhash64(F.to_json(F.struct(*RENAME_MAP))))
+        parts.append(raw.select("row_id", *RAW_TEXT_COLUMNS, "ingested_at"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_untyped_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a clean listing CSV by header name, with types found from the data.
+
+    It may lack ``listing_id``, which then is a hash of the listing's content, so equal
+    listings share it. Text in a numeric column raises an error.
+    """
+    found = spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path)
+    fields = [f for f in CLEAN_SCHEMA.fields if f.name != "listing_id"]
+    if missing := [f.name for f in fields if f.name not in found.columns]:
+        raise ValueError(f"clean listings lack columns: {missing}")
+    for f in fields:
+        if isinstance(f.dataType, T.NumericType) and not isinstance(found.schema[f.name].dataType, T.NumericType):
+            raise ValueError(f"{f.name} holds text that is not a number")
+    typed = found.select(*[F.col(f.name).cast(f.dataType) for f in fields], *[c for c in found.columns if c == "listing_id"])
+    if "listing_id" not in found.columns:
+        typed = typed.withColumn("listing_id", F.xxhash64(F.to_json(F.struct(*[f.name for f in fields]))))
+    return typed.select(*CLEAN_SCHEMA.fieldNames())
 
 
 def write_clean_listings(df: DataFrame, path: str, fmt: str = "parquet") -> None:

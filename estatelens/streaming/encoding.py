@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from estatelens.operators.encoding import add_price_label, category_rows, split_flag
 from estatelens.schemas import (
@@ -35,6 +34,8 @@ from estatelens.schemas import (
 )
 from estatelens.streaming.tables import PublishedTable, run_until_caught_up
 
+MAPS_SCHEMA = "feature string, category string, n long, encoded double"
+PRIOR_SCHEMA = "prior double"
 VALUE_KEYS = [UNIT_PRICE, AREA, "is_train"]
 CATEGORY_KEYS = ["feature", "category", UNIT_PRICE, AREA]
 SUMS = [T.StructField("n", T.LongType()), T.StructField("label_sum", T.DoubleType())]
@@ -56,12 +57,10 @@ class RunningSums:
         self.path, self.keys, self.schema = path.rstrip("/"), list(keys), schema
 
     def read(self, spark: SparkSession, version: int) -> DataFrame:
+        """A version that must exist; before version 0 there are no sums."""
         if version < 0:
             return spark.createDataFrame([], self.schema)
-        try:
-            return spark.read.schema(self.schema).parquet(f"{self.path}/v{version}")
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/v{version}")
 
     def upsert(self, partial: DataFrame, version: int) -> DataFrame:
         spark = partial.sparkSession
@@ -96,8 +95,13 @@ def _discrete_quantiles(values: DataFrame, col: str, probs: Sequence[float]) ->
     return out
 
 
-def maps_from_sums(values: DataFrame, categories: DataFrame) -> DataFrame:
-    """Encoding maps (feature, category, n, encoded) from the running sums."""
+def maps_from_sums(values: DataFrame, categories: DataFrame) -> tuple[DataFrame, float | None]:
+    """Encoding maps (feature, category, n, encoded) and the prior from the running sums.
+
+    Until a training row lies inside the fence, the maps are empty and the prior is None.
+    """
+    if values.isEmpty():
+        return categories.sparkSession.createDataFrame([], MAPS_SCHEMA), None
     bounds = {}
     for col in (UNIT_PRICE, AREA):
         lo, hi = _discrete_quantiles(values, col, FENCE_PROBS)
@@ -105,25 +109,44 @@ def maps_from_sums(values: DataFrame, categories: DataFrame) -> DataFrame:
         bounds[col] = (lo - FENCE_WIDTH * w, hi + FENCE_WIDTH * w)
     inside = F.col(UNIT_PRICE).between(*bounds[UNIT_PRICE]) & F.col(AREA).between(*bounds[AREA])
     prior_row = values.where(inside & F.col("is_train")).agg(F.sum("label_sum"), F.sum("n")).first()
+    if not prior_row[1]:
+        return categories.sparkSession.createDataFrame([], MAPS_SCHEMA), None
     prior = prior_row[0] / prior_row[1]
     sums = categories.where(inside).groupBy("feature", "category").agg(
         F.sum("n").cast("bigint").alias("n"), F.sum("label_sum").alias("_sum")
     )
     encoded = (F.col("_sum") + F.lit(ENCODING_SMOOTHING * prior)) / (F.col("n") + F.lit(ENCODING_SMOOTHING))
-    return sums.select("feature", "category", "n", encoded.alias("encoded"))
+    return sums.select("feature", "category", "n", encoded.alias("encoded")), prior
 
 
 def encoding_stream(stream: DataFrame, state: str, published: str, checkpoint: str) -> DataFrame:
     """Keep the encoding maps current as clean listings arrive, by upserting running
-    sums and counts and publishing the maps after each batch."""
+    sums and counts and publishing the maps with their prior after each batch.
+
+    ``published`` holds the maps; ``published_prior`` reads the prior of the same version.
+    """
     values_state = RunningSums(f"{state}/values", VALUE_KEYS, VALUE_SCHEMA)
     category_state = RunningSums(f"{state}/categories", CATEGORY_KEYS, CATEGORY_SCHEMA)
     out = PublishedTable(published)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         values, categories = batch_sums(batch)
-        out.publish(maps_from_sums(values_state.upsert(values, batch_id), category_state.upsert(categories, batch_id)),
-                    batch_id)
+        maps, prior = maps_from_sums(values_state.upsert(values, batch_id), category_state.upsert(categories, batch_id))
+        # Written before the maps are published, so a published version always has its prior.
+        batch.sparkSession.createDataFrame([(prior,)], PRIOR_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{_priors(published)}/v{batch_id}"
+        )
+        out.publish(maps, batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return out.read(stream.sparkSession)
+
+
+def _priors(published: str) -> str:
+    return f"{published.rstrip('/')}_prior"
+
+
+def published_prior(spark: SparkSession, published: str) -> float | None:
+    """The prior that belongs to the maps last published at ``published``."""
+    version = PublishedTable(published).latest_version(spark)
+    return spark.read.schema(PRIOR_SCHEMA).parquet(f"{_priors(published)}/v{version}").first()["prior"]

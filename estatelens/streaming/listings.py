@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.operators.parsing import parse_listing_fields
 from estatelens.operators.raw import prepare_raw
-from estatelens.plans.cleaning import clean_prepared_listings
+from estatelens.plans.cleaning import NUMERIC_CLEAN_COLUMNS, clean_parsed_listings, deduplicated_listings
 from estatelens.schemas import CONTENT_COLUMNS, RAW_SCHEMA
+from estatelens.session import cut_lineage, stage_tables_removed
 from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
 
 LISTING_SCHEMA = T.StructType(
     [T.StructField("listing_id", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
 )
-# Per-batch smallest row id of each listing content, the state of the clean-table stream.
-CONTENT_MIN_SCHEMA = T.StructType(
-    [T.StructField("row_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
+# Parsed listings of each batch, the state of the clean-table stream. ``content`` names their raw text.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("content", T.StringType()), T.StructField("listing_id", T.LongType())]
+    + [T.StructField(c, T.DoubleType() if c in NUMERIC_CLEAN_COLUMNS else T.StringType()) for c in [*CONTENT_COLUMNS, "street"]]
 )
 
 
@@ -57,18 +60,20 @@ def dedup_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
 def clean_listing_stream(stream: DataFrame, state: str, published: str, checkpoint: str) -> DataFrame:
     """Keep the clean listing table current as raw lines arrive.
 
-    Each batch adds the smallest row id of every content it holds to the state; the clean
-    table is then rebuilt from the state, because outlier fences and imputation medians
-    depend on all listings, and published as a new version.
+    Each batch's listings are parsed once and added to the state with their smallest row
+    id. The clean table is then rebuilt from the parsed state, because outlier fences and
+    imputation medians depend on all listings, and published as a new version.
     """
-    table = BatchTable(state, CONTENT_MIN_SCHEMA)
+    table = BatchTable(state, PARSED_SCHEMA)
     out = PublishedTable(published)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prepared = prepare_raw(batch)
-        table.write(prepared.groupBy(*CONTENT_COLUMNS).agg(F.min("row_id").alias("row_id")), batch_id)
-        out.publish(clean_prepared_listings(table.read(spark)), batch_id)
+        with stage_tables_removed(batch.sparkSession):
+            content = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
+            table.write(parse_listing_fields(deduplicated_listings(prepare_raw(batch)).withColumn("content", content)), batch_id)
+            values = F.struct(*PARSED_SCHEMA.fieldNames()[1:])
+            parsed = table.read(batch.sparkSession).groupBy("content").agg(F.min_by(values, "listing_id").alias("row")).select("row.*")
+            out.publish(clean_parsed_listings(cut_lineage(parsed, "parsed_listings")), batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return out.read(stream.sparkSession)

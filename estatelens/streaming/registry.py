@@ -5,82 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from estatelens.operators.raw import distinct_lines, prepare_raw
+from estatelens.operators.analytics import utc_date
+from estatelens.operators.raw import prepare_raw
 from estatelens.schemas import CONTENT_COLUMNS
-from estatelens.session import cut_lineage
+from estatelens.streaming.tables import read_if_started
 
-REGISTRY_SCHEMA = T.StructType(
+DAY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
     + [
         T.StructField("first_seen", T.TimestampType()),
         T.StructField("first_row_id", T.LongType()),
         T.StructField("last_seen", T.TimestampType()),
         T.StructField("postings", T.LongType()),
+        T.StructField("day", T.DateType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())])
 
 
 class ListingRegistry:
     """Listings keyed by their ten content columns, with first and last sighting and the
     number of distinct lines posting them.
 
-    A merge skips lines whose row id the registry has already counted, so merging a
-    delivery twice changes nothing, and combines the rest with min / max / sum, so the
-    order of deliveries does not matter. Each merge writes a new version of the registry
-    and only the row ids it adds to the seen-lines table (one folder per version), then
-    appends the version number to the log that readers follow.
+    The registry keeps one folder per UTC day with that day's listings. Merging a day
+    replaces its folder, so merging it twice changes nothing, the order of days does not
+    matter, and the cost follows the lines merged, not the registry's size. Readers
+    combine the days with min, max and sum.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _version(self, spark: SparkSession) -> int:
-        try:
-            row = spark.read.parquet(f"{self.path}/_log").agg(F.max("version")).first()
-            return row[0] if row[0] is not None else 0
-        except AnalysisException:
-            return 0
-
-    def _registry(self, spark: SparkSession, version: int) -> DataFrame:
-        if version == 0:
-            return spark.createDataFrame([], REGISTRY_SCHEMA)
-        return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.path}/registry/v={version}")
-
-    def _seen(self, spark: SparkSession, version: int) -> DataFrame:
-        if version == 0:
-            return spark.createDataFrame([], SEEN_SCHEMA)
-        schema = T.StructType(SEEN_SCHEMA.fields + [T.StructField("v", T.LongType())])
-        seen = spark.read.schema(schema).parquet(f"{self.path}/seen")
-        return seen.where(F.col("v") <= version).select("row_id")
-
     def merge(self, lines: DataFrame) -> None:
-        spark = lines.sparkSession
-        version = self._version(spark)
-        nxt = version + 1
-        fresh = prepare_raw(distinct_lines(lines)).join(self._seen(spark, version), "row_id", "left_anti")
-        fresh = cut_lineage(fresh, "registry_delivery")
-        delivery = fresh.groupBy(*CONTENT_COLUMNS).agg(
+        """Merge whole days of delivered lines; copies of a line carry the same time."""
+        listings = prepare_raw(lines).withColumn("day", utc_date("ingested_at")).groupBy("day", *CONTENT_COLUMNS).agg(
             F.min(F.struct("ingested_at", "row_id")).alias("_first"),
             F.max("ingested_at").alias("last_seen"),
             F.count_distinct("row_id").alias("postings"),
         ).select(*CONTENT_COLUMNS, F.col("_first.ingested_at").alias("first_seen"),
-                 F.col("_first.row_id").alias("first_row_id"), "last_seen", "postings")
-        both = self._registry(spark, version).unionByName(delivery).groupBy(*CONTENT_COLUMNS).agg(
+                 F.col("_first.row_id").alias("first_row_id"), "last_seen", "postings", "day")
+        listings.repartition("day").write.partitionBy("day").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        days = read_if_started(spark, self.path, DAY_SCHEMA)
+        if days is None:
+            days = spark.createDataFrame([], DAY_SCHEMA)
+        registry = days.groupBy(*CONTENT_COLUMNS).agg(
             F.min(F.struct("first_seen", "first_row_id")).alias("_first"),
             F.max("last_seen").alias("last_seen"),
             F.sum("postings").cast("bigint").alias("postings"),
-        ).select(*CONTENT_COLUMNS, F.col("_first.first_seen").alias("first_seen"),
-                 F.col("_first.first_row_id").alias("first_row_id"), "last_seen", "postings")
-        both.write.mode("overwrite").parquet(f"{self.path}/registry/v={nxt}")
-        fresh.select("row_id").write.mode("overwrite").parquet(f"{self.path}/seen/v={nxt}")
-        spark.createDataFrame([(nxt,)], "version long").write.mode("append").parquet(f"{self.path}/_log")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        registry = self._registry(spark, self._version(spark))
+        )
         return registry.select(
-            "first_row_id", "district", F.col("squared_meter_area").alias("area_text"),
-            F.col("price_in_million_per_square_meter").alias("price_text"), "first_seen", "last_seen", "postings",
+            F.col("_first.first_row_id").alias("first_row_id"), "district", F.col("squared_meter_area").alias("area_text"),
+            F.col("price_in_million_per_square_meter").alias("price_text"), F.col("_first.first_seen").alias("first_seen"),
+            "last_seen", "postings",
         )

@@ -8,6 +8,16 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+def read_if_started(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there; other faults raise."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class BatchTable:
     """A table whose rows are written one micro-batch at a time.
 
@@ -23,11 +33,12 @@ class BatchTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """All rows, or those of batches before ``before``."""
+        """All rows, or those of batches before ``before``; a missing table raises once batches precede."""
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        try:
-            df = spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        df = read_if_started(spark, self.path, full)
+        if df is None:
+            if before:
+                raise FileNotFoundError(f"the batches before {before} are missing at {self.path}")
             return spark.createDataFrame([], self.schema)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
@@ -52,11 +63,8 @@ class PublishedTable:
         spark.createDataFrame([(version,)], self.LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.path}/_log").agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return row[0]
+        log = read_if_started(spark, f"{self.path}/_log", self.LOG_SCHEMA)
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
     def read(self, spark: SparkSession) -> DataFrame:
         version = self.latest_version(spark)
@@ -65,11 +73,10 @@ class PublishedTable:
         return spark.read.parquet(f"{self.path}/v{version}")
 
     def read_version(self, spark: SparkSession, version: int, schema: T.StructType) -> DataFrame:
-        """A given version, or an empty table if it was never written."""
-        try:
-            return spark.read.schema(schema).parquet(f"{self.path}/v{version}")
-        except AnalysisException:
+        """A given version, which must exist; before version 0 the table is empty."""
+        if version < 0:
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.path}/v{version}")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import math
 import statistics
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens.plans import model_jobs
 from estatelens.plans.listing_jobs import clean_table
+from estatelens.plans.model_jobs import bundle_path
 from estatelens.plans.quote_jobs import request_table
 from estatelens.plans.quoting import quote_requests
 from estatelens.plans.training import score_with_bundle, train_price_models, training_rows
+from estatelens.schemas import UNIT_PRICE
 from estatelens.session import fresh_path
 from estatelens.sources.bundle import load_bundle, save_bundle
 from tests.conftest import data_dir
@@ -99,3 +103,53 @@ def test_quotes(spark, run):
         else:
             assert q.reason is not None and q.final_price is None and q.per_m2_text is None
     assert any(q.valid for q in quotes) and any(not q.valid for q in quotes)
+
+
+def test_changed_listings_lead_to_a_new_model(spark):
+    base = fresh_path(spark, "test_changed_input")
+    clean = clean_table(spark, data_dir("sf0.001"))
+    clean.write.parquet(f"{base}/clean_listings.parquet")
+    before = bundle_path(spark, base)
+    assert bundle_path(spark, base) == before
+    clean.withColumn(UNIT_PRICE, F.col(UNIT_PRICE) * 10).write.mode("overwrite").parquet(f"{base}/clean_listings.parquet")
+    assert bundle_path(spark, base) != before
+
+
+def test_results_outlive_the_next_save(spark, run):
+    path = fresh_path(spark, "test_saves")
+    save_bundle(run.bundle, path)
+    first = load_bundle(spark, path)
+    pending = score_with_bundle(training_rows(clean_table(spark, data_dir("sf0.001"))), first)
+    save_bundle(replace(run.bundle, prior=1.5), path)
+    assert load_bundle(spark, path).prior == 1.5 and first.prior == run.bundle.prior
+    assert pending.where(F.col("pred_real") > 0).count() > 0
+
+
+@pytest.mark.parametrize("job, columns", [
+    (model_jobs.fit_random_forest, ["listing_id", "p_rf"]), (model_jobs.fit_boosted_trees, ["listing_id", "p_gbt"]),
+    (model_jobs.score_models, ["listing_id", "p_gbt", "p_rf"]), (model_jobs.listing_price_gap, ["listing_id", "asking_total", "estimate", "ratio", "is_train"]),
+])
+def test_scoring_jobs_cover_their_rows(spark, job, columns):
+    base = data_dir("sf0.001")
+    rows = training_rows(clean_table(spark, base))
+    expected = rows if job is model_jobs.listing_price_gap else rows.where(~F.col("is_train"))
+    got = job(spark, base)
+    assert got.columns == columns and got.dropna().count() == expected.count() == got.select("listing_id").distinct().count()
+
+
+def test_district_errors_add_up(spark):
+    base = data_dir("sf0.001")
+    rows = model_jobs.error_by_district(spark, base).collect()
+    gap = model_jobs.listing_price_gap(spark, base).where(~F.col("is_train")).collect()
+    counts = next(c for c in rows[0].__fields__ if c.startswith("n"))
+    assert sum(r[counts] for r in rows) == len(gap)
+    assert math.isclose(sum(r["mae"] * r[counts] for r in rows), sum(abs(g.asking_total - g.estimate) for g in gap), rel_tol=1e-6)
+
+
+def test_training_jobs_return_learned_metrics_and_equal_prices_after_reload(spark):
+    base = data_dir("sf0.001")
+    for job in (model_jobs.train_price_models, model_jobs.clean_and_train_end_to_end):
+        metrics = job(spark, base).collect()
+        assert len(metrics) == 1 and metrics[0].n_train > metrics[0].n_test > 0 and metrics[0].r2 > 0
+    prices = model_jobs.save_and_reload_price_bundle(spark, base).collect()
+    assert prices and all(r.p_before == r.p_after and r.p_before > 0 for r in prices)

@@ -1,20 +1,28 @@
 """CSV ingest of a raw export and the clean-table CSV round trip, on made-up files."""
 
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from estatelens.session import fresh_path
-from estatelens.sources.csv_io import read_raw_csv
+from estatelens.plans.cleaning import clean_raw_listings, read_raw_listings, run_cleaning_job
+from estatelens.plans.training import read_clean_listings
+from estatelens.schemas import CLEAN_COLUMNS, EXPORT_HEADERS
+from estatelens.session import cut_lineage, fresh_path, shared_root, stage_tables_removed
+from estatelens.sources.csv_io import WRITE_OPTIONS, read_raw_csv, write_clean_csv
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 HEADER = "Giá/m2,Ngày,Địa chỉ,Quận,Huyện,Loại hình nhà ở,Giấy tờ pháp lý,Số tầng,Số phòng ngủ,Diện tích,row_id,ingested_at"
 
 
-def _write(spark, text: str) -> str:
+def _write(spark, *texts: str) -> str:
     folder = fresh_path(spark, "test_csv")
     os.makedirs(folder.replace("file:", ""), exist_ok=True)
-    with open(os.path.join(folder.replace("file:", ""), "export.csv"), "w", encoding="utf-8") as f:
-        f.write(text)
+    for i, text in enumerate(texts):
+        with open(os.path.join(folder.replace("file:", ""), f"export{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
     return folder
 
 
@@ -40,3 +48,56 @@ def test_raw_csv_without_content_headers_is_rejected(spark):
     text = "Ngày,Địa chỉ,Quận,Huyện,Loại hình nhà ở,Giấy tờ pháp lý,Số tầng,Số phòng ngủ,row_id\n2020-01-01,a,b,c,d,e,1,2,3\n"
     with pytest.raises(ValueError):
         read_raw_csv(spark, _write(spark, text))
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark):
+    # Two made-up exports of one line each, in opposite column order and without an index.
+    names = [h for h in EXPORT_HEADERS if h not in ("Dài", "Rộng")]
+    values = {h: f"value of {h}" for h in names}
+    texts = [",".join(order) + "\n" + ",".join(values[h] for h in order) + "\n" for order in (names, names[::-1])]
+    rows = read_raw_csv(spark, _write(spark, *texts)).collect()
+    assert len(rows) == 2 and rows[0] == rows[1] and rows[0].row_id is not None
+    assert all(rows[0][EXPORT_HEADERS[h]] == values[h] for h in names)
+
+
+def test_cleaning_a_csv_export_equals_cleaning_the_table(spark):
+    base = f"{data_dir('sf0.001')}/raw_listings.parquet"
+    raw, export = read_raw_listings(spark, base), fresh_path(spark, "test_export")
+    columns = {name: header for header, name in EXPORT_HEADERS.items()}
+    raw.select(*columns).withColumnsRenamed(columns).repartition(3).write.options(**WRITE_OPTIONS).csv(export)
+    clean = run_cleaning_job(spark, export, fresh_path(spark, "test_clean"), fmt="csv", raw_fmt="csv")
+    assert clean.select("listing_id").distinct().count() == clean.count()
+    rest = [c for c in CLEAN_COLUMNS if c != "listing_id"]
+    assert_same_rows(clean.select(*rest).collect(), clean_raw_listings(raw).select(*rest).collect(), rest)
+
+
+def test_malformed_numbers_stop_the_reader(spark):
+    clean = read_clean_listings(spark, f"{data_dir('sf0.001')}/clean_listings.parquet").limit(20)
+    path = fresh_path(spark, "test_clean_csv")
+    write_clean_csv(clean, path)
+    assert read_clean_listings(spark, path, "csv").count() == read_clean_listings(spark, path, "csv", infer=True).count() == 20
+    bad = fresh_path(spark, "test_bad_csv")
+    # A made-up price that is no number.
+    clean.withColumn("price_in_million_per_square_meter", F.lit("12 million")).write.options(**WRITE_OPTIONS).csv(bad)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_clean_listings(spark, bad, "csv").collect()
+    with pytest.raises(ValueError):
+        read_clean_listings(spark, bad, "csv", infer=True)
+
+
+def _stage_folders(spark) -> set[str]:
+    return {str(p) for p in Path(shared_root(spark).removeprefix("file:")).glob("estatelens/stages/*/*")}
+
+
+def test_a_finished_job_leaves_only_its_results(spark):
+    before, out = _stage_folders(spark), fresh_path(spark, "test_run")
+    clean = run_cleaning_job(spark, f"{data_dir('sf0.001')}/raw_listings.parquet", f"{out}/clean", f"{out}/quarantine")
+    assert _stage_folders(spark) == before and clean.count() > 0
+
+
+def test_stage_tables_go_even_if_the_job_fails(spark):
+    before = _stage_folders(spark)
+    with pytest.raises(RuntimeError), stage_tables_removed(spark):
+        cut_lineage(spark.range(3))
+        raise RuntimeError("made up for the test")
+    assert _stage_folders(spark) == before

@@ -1,13 +1,21 @@
 """Restart behaviour of the streaming jobs, on small made-up listing lines."""
 
 import datetime as dt
+import math
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from estatelens.schemas import RAW_SCHEMA, RAW_TEXT_COLUMNS
+from estatelens.operators.encoding import split_flag
+from estatelens.plans.training import fit_encodings, training_rows
+from estatelens.schemas import CLEAN_SCHEMA, RAW_SCHEMA, RAW_TEXT_COLUMNS
 from estatelens.session import fresh_path
+from estatelens.streaming.encoding import VALUE_KEYS, VALUE_SCHEMA, RunningSums, encoding_stream, published_prior
 from estatelens.streaming.listings import dedup_stream, raw_line_stream
 from estatelens.streaming.registry import ListingRegistry
+from estatelens.streaming.tables import BatchTable, file_stream
+from tests.compare import assert_same_rows
 
 
 def _line(row_id, day, district="Quận A", area="50 m²", **kw):
@@ -97,3 +105,34 @@ def test_hourly_counts_close_each_window_once(spark):
     closed = [(r.district, r.window_start.hour, r.requests) for r in closed_hourly_counts(spark, f"{run}/counts").collect()]
     assert len(closed) == len(set(closed))
     assert set(closed) == {("A", 0, 2), ("A", 1, 1), ("B", 1, 1)}
+
+
+def _clean_listing(listing_id, price):
+    # Made-up clean listings for the test.
+    return (listing_id, "2020-01-01", "a", "D", "W", "T", "L", 3, 2, 50.0, float(price), "S")
+
+
+def test_encoding_stream_publishes_maps_and_prior_after_a_restart(spark):
+    listings = spark.createDataFrame([_clean_listing(i, 50 + i % 90) for i in range(200)], CLEAN_SCHEMA)
+    held_out = split_flag(listings).where("not is_train").drop("is_train").limit(3)
+    landing, run = fresh_path(spark, "test_encoding_landing"), fresh_path(spark, "test_encoding")
+
+    def consume():
+        stream = file_stream(spark, f"{landing}/*", CLEAN_SCHEMA)
+        return encoding_stream(stream, f"{run}/state", f"{run}/maps", f"{run}/ck")
+
+    held_out.coalesce(1).write.parquet(f"{landing}/a")
+    assert consume().count() == 0 and published_prior(spark, f"{run}/maps") is None
+    listings.join(held_out, "listing_id", "left_anti").select(*CLEAN_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{landing}/b")
+    maps, prior, _ = fit_encodings(training_rows(listings))
+    assert_same_rows(consume().collect(), maps.collect())
+    assert math.isclose(published_prior(spark, f"{run}/maps"), prior)
+
+
+def test_missing_stream_state_raises(spark):
+    table = BatchTable(fresh_path(spark, "test_no_state"), CLEAN_SCHEMA)
+    assert table.read(spark, before=0).count() == 0
+    with pytest.raises(FileNotFoundError):
+        table.read(spark, before=3)
+    with pytest.raises(AnalysisException):
+        RunningSums(fresh_path(spark, "test_no_sums"), VALUE_KEYS, VALUE_SCHEMA).read(spark, 2)
