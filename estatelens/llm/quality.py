@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BUCKETS = 2**17
 DIMENSIONS = 8
 CHARACTER_NGRAMS = (3, 5)
-EPOCHS = 12
+TRAINING_STEPS = 20_000
 LEARNING_RATE = 0.5
 MAX_TRAINING_ROWS = 6_000
 ACCEPT_FROM = 0.3
@@ -71,8 +71,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(np.clip(logits[0] - logits[1], -60, 60))))
 
 
-def train(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> QualityModel:
-    """Fit embeddings and softmax weights to labelled texts; labels are 0 or 1."""
+def train(texts: list[str], labels: list[int], steps: int = TRAINING_STEPS) -> QualityModel:
+    """Fit embeddings and softmax weights to labelled texts, one text a step; labels are 0 or 1."""
     rng = np.random.default_rng(SEED)
     model = QualityModel(
         rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32),
@@ -82,22 +82,20 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> QualityM
     for text in texts:
         rows, counts = np.unique(features(text), return_counts=True)
         bags.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
-    steps, step = epochs * len(bags), 0
-    for _ in range(epochs):
-        for i in rng.permutation(len(bags)):
-            rate = LEARNING_RATE * (1 - step / steps)
-            rows, shares = bags[i]
-            mean = shares @ model.embeddings[rows]
-            logits = mean @ model.weights + model.bias
-            error = np.exp(logits - logits.max())
-            error /= error.sum()
-            error[labels[i]] -= 1
-            back = model.weights @ error
-            model.weights -= rate * np.outer(mean, error)
-            model.bias -= rate * error
-            # Scaled by each feature's share of the text relative to its largest, so long texts teach as much as short ones.
-            model.embeddings[rows] -= rate * np.outer(shares / shares.max() if len(shares) else shares, back)
-            step += 1
+    turns = [rng.permutation(len(bags)) for _ in range(-(-steps // len(bags)))] if bags else []
+    for step, i in enumerate(np.concatenate(turns)[:steps] if turns else []):
+        rate = LEARNING_RATE * (1 - step / steps)
+        rows, shares = bags[i]
+        mean = shares @ model.embeddings[rows]
+        logits = mean @ model.weights + model.bias
+        error = np.exp(logits - logits.max())
+        error /= error.sum()
+        error[labels[i]] -= 1
+        back = model.weights @ error
+        model.weights -= rate * np.outer(mean, error)
+        model.bias -= rate * error
+        # Scaled by each feature's share of the text relative to its largest, so long texts teach as much as short ones.
+        model.embeddings[rows] -= rate * np.outer(shares / shares.max() if len(shares) else shares, back)
     return model
 
 
