@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.operators.stats import approximate_quantile, interpolated_quantiles
+from estatelens.operators.stats import approximate_quantile, exact_medians, interpolated_quantiles
 from estatelens.schemas import AREA, UNIT_PRICE
 
 # A calendar date written YYYY-MM-DD.
@@ -41,12 +41,10 @@ def median_price_by(df: DataFrame, keys: Sequence[str], value: str = UNIT_PRICE)
 def peer_group_stats(df: DataFrame, keys: Sequence[str] = ("district", "type_of_housing")) -> DataFrame:
     """Per peer group: rows, unit-price quartiles, median area and median total price."""
     q = interpolated_quantiles(UNIT_PRICE, [0.25, 0.5, 0.75])
-    agg = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listings"), q.alias("_q"),
-        F.median(AREA).alias("median_area"),
-        F.median(F.col(AREA) * F.col(UNIT_PRICE)).alias("median_total"),
-    )
-    return agg.select(
+    # Nearly every total is a value of its own, so an aggregate that counts values would hold the whole group.
+    totals = df.select(*keys, UNIT_PRICE, AREA, (F.col(AREA) * F.col(UNIT_PRICE)).alias("total"))
+    aggregates = [F.count(F.lit(1)).alias("listings"), q.alias("_q"), F.median(AREA).alias("median_area")]
+    return exact_medians(totals, keys, {"total": "median_total"}, aggregates).select(
         *keys, "listings", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q75"), "median_area", "median_total",
     )

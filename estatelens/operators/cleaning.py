@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions import round_half_even
-from estatelens.operators.joins import join_lookup
+from estatelens.operators.joins import Lookup, join_lookup
 from estatelens.operators.stats import interpolated_quantiles
 from estatelens.schemas import (
     AREA,
@@ -23,6 +23,7 @@ from estatelens.schemas import (
     UNIT_PRICE,
     VALID_RANGES,
 )
+from estatelens.session import cut_lineage
 
 # Reasons a listing is left out of the clean table, in the order they are checked.
 REJECT_REASONS = [
@@ -111,21 +112,30 @@ def impute_median_cascade(
     Each level's median is taken over the values after the previous levels, filled ones
     included. A level without values leaves the null for the next. ``level_columns``
     names a column per value that records which level set it (``observed`` if none).
+
+    Equal rows are counted once; all medians come from that small table, so the rows
+    themselves are read for the counts and for the result only.
     """
     cols = list(cols)
     level_columns = dict(level_columns or {})
-    out = df.withColumns(
-        {lvl: F.when(F.col(c).isNotNull(), F.lit("observed")) for c, lvl in level_columns.items()}
-    )
-    for name, keys in levels:
+    keys_of_all = list(dict.fromkeys(k for _, keys in levels for k in keys))
+    counts = cut_lineage(df.groupBy(*keys_of_all, *cols).agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    out = df
+    for i, (_, keys) in enumerate(levels):
         keys = list(keys)
-        medians = out.groupBy(*keys).agg(*[F.median(c).alias(f"_m_{c}") for c in cols])
-        out = join_lookup(out, medians, keys, "left")
-        updates = {c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in cols}
-        for c, lvl in level_columns.items():
-            fills = F.col(c).isNull() & F.col(f"_m_{c}").isNotNull()
-            updates[lvl] = F.when(fills, F.lit(name)).otherwise(F.col(lvl))
-        out = out.withColumns(updates).drop(*[f"_m_{c}" for c in cols])
+        medians = counts.groupBy(*keys).agg(*[F.percentile(c, F.lit(0.5), F.col("_n")).alias(f"_m{i}_{c}") for c in cols])
+        medians = Lookup.of(medians) if keys else medians
+        join = medians.join_to if keys else lambda rows, on: join_lookup(rows, medians, on)
+        counts = join(counts, keys).withColumns({c: F.coalesce(c, f"_m{i}_{c}") for c in cols}).drop(*[f"_m{i}_{c}" for c in cols])
+        out = join(out, keys)
+    for c in cols:
+        medians = [F.col(f"_m{i}_{c}") for i in range(len(levels))]
+        if c in level_columns:
+            level = F.when(F.col(c).isNotNull(), F.lit("observed"))
+            for (name, _), m in zip(levels, medians):
+                level = level.when(m.isNotNull(), F.lit(name))
+            out = out.withColumn(level_columns[c], level)
+        out = out.withColumn(c, F.coalesce(F.col(c), *medians)).drop(*[f"_m{i}_{c}" for i in range(len(levels))])
     return out
 
 

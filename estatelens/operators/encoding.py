@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.joins import MAX_BROADCAST_ROWS
 from estatelens.operators.stats import approximate_quantile, discrete_quantile
 from estatelens.schemas import (
     AREA,
@@ -139,22 +138,18 @@ def apply_target_encoding(
     encodings: DataFrame,
     prior: float,
     cols: Sequence[str] = CATEGORICAL_FEATURES,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``<col>_encoded`` per categorical column; unseen or null values get the prior.
 
-    Each feature's map is joined on its own key. The sizes of all maps are counted in
-    one small job: maps within the bound are broadcast, so the rows are never shuffled;
-    a map too large to broadcast (say, streets of a whole country) is shuffle-joined.
+    Each feature's map is joined on its own key. ``encodings`` is a written table, whose
+    size Spark knows: it broadcasts small maps, so the rows are never shuffled, and
+    shuffles for a large one (say, the streets of a whole country).
     """
-    sizes = {r["feature"]: r["count"] for r in encodings.groupBy("feature").count().collect()}
     out = df.drop(*[f"{c}_encoded" for c in cols])
     for c in cols:
         m = encodings.where(F.col("feature") == c).select(
             F.col("category").alias(c), F.col("encoded").alias(f"{c}_encoded")
         )
-        if sizes.get(c, 0) <= max_broadcast_rows:
-            m = F.broadcast(m)
         out = out.join(m, [c], "left").withColumn(f"{c}_encoded", F.coalesce(F.col(f"{c}_encoded"), F.lit(prior)))
     return out
 

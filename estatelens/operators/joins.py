@@ -10,48 +10,35 @@ from pyspark.sql import functions as F
 
 from estatelens.session import cut_lineage
 
-# Lookup tables with at most this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Lookup:
-    """A small per-key table, written once to the shared folder, with its row count."""
+    """A per-key table, written once to the shared folder.
+
+    Spark knows the size of a written table. It broadcasts a small one, so the large side
+    is never shuffled by a possibly skewed key; for a large one it plans a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
 
     table: DataFrame
-    rows: int
 
     @classmethod
     def of(cls, df: DataFrame) -> "Lookup":
-        table = cut_lineage(df, "lookup")
-        return cls(table, table.count())
-
-    def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS
-    ) -> DataFrame:
-        """Broadcast within the size bound, otherwise a shuffle join."""
-        side = F.broadcast(self.table) if self.rows <= max_broadcast_rows else self.table
-        return rows.join(side, list(on), how)
-
-
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a small per-key table (group statistics, encoding maps, domains) to ``rows``.
-
-    The lookup is written once as a table in the shared folder and its row count checked:
-    within the bound it is broadcast, so the large side is never shuffled by a possibly
-    skewed key; beyond it the join falls back to a shuffle join, where adaptive execution
-    splits skewed partitions. With no keys the lookup is a global statistic of one row, whose values
-    are added as literals.
+        return cls(cut_lineage(df, "lookup"))
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        return rows.join(self.table, list(on), how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join per-key statistics (fences, medians, encoding maps, domains) to ``rows``.
+
+    With no keys the lookup is a global statistic of one row, whose values are added as
+    literals.
     """
     on = list(on)
     if not on:
         stats = lookup.first()
         values = stats.asDict() if stats is not None else {c: None for c in lookup.columns}
         return rows.withColumns({c: F.lit(v).cast(lookup.schema[c].dataType) for c, v in values.items()})
-    return Lookup.of(lookup).join_to(rows, on, how, max_broadcast_rows)
+    return Lookup.of(lookup).join_to(rows, on, how)

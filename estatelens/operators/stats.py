@@ -10,11 +10,13 @@ memory in proportion to its distinct values, not its rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.session import cut_lineage
+
 
 def interpolated_quantile(c: Column | str, p: float) -> Column:
     return F.percentile(c, F.lit(p))
@@ -33,3 +35,39 @@ def discrete_quantile(name: str, p: float) -> Column:
 def approximate_quantile(c: Column | str, p: float, accuracy: int = 10_000) -> Column:
     """Observed value whose rank is within n / accuracy of the exact rank ceil(p n)."""
     return F.percentile_approx(c, F.lit(p), F.lit(accuracy))
+
+
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, str], aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The exact median of each column of ``values`` per group, under the name given for it.
+
+    Sketches bracket the middle of each group first; a second pass counts the rows below
+    the bracket and sorts only the values inside, about a fiftieth of the group. Nulls are
+    left out; the median of an even number of values lies halfway between the middle two.
+    ``aggregates`` are further columns to compute in the second pass. Null keys form a group.
+    """
+    keys = list(keys)
+    # Written, so that Spark knows whether the brackets are small enough to broadcast.
+    brackets = cut_lineage(
+        rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+        .agg(*[F.percentile_approx(c, [0.49, 0.51], 1000).alias(f"_around_{name}") for c, name in values.items()]),
+        "median_brackets",
+    )
+    joined = rows.join(brackets, [rows[k].eqNullSafe(brackets[f"_{k}"]) for k in keys])
+    low, high = (lambda name, i=i: F.col(f"_around_{name}")[i] for i in (0, 1))
+    found = joined.groupBy(*keys).agg(*aggregates, *[
+        F.struct(
+            F.count(c).alias("n"), F.count_if(F.col(c) < low(name)).alias("below"),
+            F.sort_array(F.collect_list(F.when(F.col(c).between(low(name), high(name)), F.col(c)))).alias("middle"),
+        ).alias(name)
+        for c, name in values.items()
+    ])
+
+    def ranked(name: str, rank: Column) -> Column:
+        return F.get(F.col(name)["middle"], (rank - F.col(name)["below"]).cast("int"))
+
+    return found.withColumns({
+        name: 0.5 * ranked(name, F.floor((F.col(name)["n"] - 1) / 2)) + 0.5 * ranked(name, F.floor(F.col(name)["n"] / 2))
+        for name in values.values()
+    })

@@ -46,9 +46,12 @@ def clean_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{base.rstrip('/')}/clean_listings.parquet")
 
 
-def _renamed_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct export lines, tokens nulled, in working names."""
-    return raw_ops.rename_headers(export_rows(raw_table(spark, base)))
+def _line_fields(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """``columns`` of the distinct export lines, tokens nulled, in working names.
+
+    Copies of a line are equal, so it suffices to tell the chosen columns apart.
+    """
+    return raw_ops.prepare_raw(raw_table(spark, base)).select("row_id", *columns).distinct()
 
 
 # Raw export: reading and reshaping ------------------------------------------------------
@@ -88,33 +91,33 @@ def raw_row_count_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strip_admin_words(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.strip_admin_words(_renamed_rows(spark, base)).select("row_id", "district", "ward")
+    return parsing.strip_admin_words(_line_fields(spark, base, "district", "ward"))
 
 
 def extract_street(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.extract_street(_renamed_rows(spark, base)).select("row_id", "street")
+    return parsing.extract_street(_line_fields(spark, base, "address")).select("row_id", "street")
 
 
 def parse_floor_and_room_counts(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.parse_counts(_renamed_rows(spark, base)).select("row_id", "num_floors", "num_bed_rooms")
+    return parsing.parse_counts(_line_fields(spark, base, "num_floors", "num_bed_rooms"))
 
 
 def parse_area(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.parse_area(_renamed_rows(spark, base)).select("row_id", AREA)
+    return parsing.parse_area(_line_fields(spark, base, AREA))
 
 
 def parse_unit_price(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.parse_price(_renamed_rows(spark, base)).select("row_id", UNIT_PRICE)
+    return parsing.parse_price(_line_fields(spark, base, UNIT_PRICE))
 
 
 def fill_unknown_legal_paper(spark: SparkSession, base: str) -> DataFrame:
-    rows = _renamed_rows(spark, base)
+    rows = _line_fields(spark, base, "legal_paper")
     return rows.select("row_id", F.coalesce("legal_paper", F.lit(UNKNOWN_LEGAL_PAPER)).alias("legal_paper"))
 
 
 def filter_valid_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Export lines whose parsed area, unit price and floors are plausible."""
-    parsed = parsing.parse_price(parsing.parse_area(parsing.parse_counts(_renamed_rows(spark, base))))
+    parsed = parsing.parse_price(parsing.parse_area(parsing.parse_counts(_line_fields(spark, base, AREA, UNIT_PRICE, "num_floors", "num_bed_rooms"))))
     return rules.filter_valid_ranges(parsed).select("row_id", AREA, UNIT_PRICE, "num_floors")
 
 
@@ -126,7 +129,7 @@ def parse_failure_report(spark: SparkSession, base: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    rows = _renamed_rows(spark, base)
+    rows = _line_fields(spark, base, AREA, UNIT_PRICE, "num_floors", "num_bed_rooms")
     parsed = {
         "floors": ("num_floors", fx.parse_top_coded_count("num_floors", *TOP_CODED_COUNTS["num_floors"], MEASURE_SUFFIXES["num_floors"])),
         "bedrooms": ("num_bed_rooms", fx.parse_top_coded_count("num_bed_rooms", *TOP_CODED_COUNTS["num_bed_rooms"], MEASURE_SUFFIXES["num_bed_rooms"])),
@@ -213,7 +216,7 @@ def repost_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def late_raw_listings(spark: SparkSession, base: str) -> DataFrame:
     """Export lines that landed more than 30 days after their posting date."""
-    rows = raw_ops.distinct_lines(raw_table(spark, base))
+    rows = raw_table(spark, base).select("row_id", "ngay", "ingested_at").distinct()
     dated = rows.select("row_id", analytics.iso_date("ngay").alias("posted"), "ingested_at")
     delay = F.datediff(analytics.utc_date("ingested_at"), F.col("posted")).cast("int")
     return dated.withColumn("delay_days", delay).where(F.col("delay_days") > 30)
@@ -221,7 +224,7 @@ def late_raw_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_streets_per_district(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct streets per stripped district (a HyperLogLog sketch, exact for small districts)."""
-    rows = parsing.extract_street(parsing.strip_admin_words(_renamed_rows(spark, base)))
+    rows = parsing.extract_street(parsing.strip_admin_words(_line_fields(spark, base, "district", "ward", "address")))
     return rows.where(F.col("district").isNotNull()).groupBy("district").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("street", 16)).alias("streets")
     )

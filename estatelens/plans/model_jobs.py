@@ -29,6 +29,7 @@ from estatelens.plans.listing_jobs import clean_table
 from estatelens.plans.training import (
     METRIC_COLUMNS,
     fit_encodings,
+    read_clean_listings,
     run_training_job,
     score_with_bundle,
     train_price_models as train_models,
@@ -134,6 +135,17 @@ def train_price_models(spark: SparkSession, base: str) -> DataFrame:
     return metrics.select(*METRIC_COLUMNS)
 
 
+def train_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Train from a clean CSV without ids or declared types, and save the bundle and the metrics.
+
+    Adds to the metrics how many rows were read and how many the fence left.
+    """
+    run_dir = fresh_path(spark, "csv_training")
+    rows = read_clean_listings(spark, path, "csv", infer=True).count()
+    metrics = run_training_job(spark, path, f"{run_dir}/bundle", f"{run_dir}/metrics", "csv", infer=True)
+    return metrics.select(F.lit(rows).cast("long").alias("n_rows"), (F.col("n_train") + F.col("n_test")).alias("n_kept"), *METRIC_COLUMNS)
+
+
 def clean_and_train_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """Clean the raw export, store the clean table, re-read it, train and evaluate."""
     run_dir = fresh_path(spark, "end_to_end")
