@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.key_filter import KeyFilter
 from estatelens.llm.text import fold_ascii, or_empty
 from estatelens.session import cut_lineage
 
@@ -125,7 +126,8 @@ def drop_contaminated(
     named = _named(docs, id_col, text_col)
     hits = cut_lineage(find_hits(named.select("id", "text"), items, n).select("id", "text_hash"), "benchmark_hits")
     hashed = named.select("row", "id", F.xxhash64("text").alias("text_hash"))
-    return hashed.join(hits, _same_document(hashed, hits), "left_anti").select("row.*")
+    maybe, clean = KeyFilter.of(hits, "text_hash").split(hashed, "text_hash")
+    return clean.select("row").unionByName(maybe.join(hits, _same_document(maybe, hits), "left_anti").select("row")).select("row.*")
 
 
 def remove_spans(

@@ -13,49 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.key_filter import KeyFilter
 from estatelens.llm.text import fold_ascii, or_empty
 from estatelens.session import cut_lineage
 
-BITS_PER_ROW = 32
-MAX_FILTER_BITS = 2**29  # 64 MB when broadcast
-MIN_FILTER_BITS = 2**15
-
-
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text with A to Z lower-cased; null counts as empty."""
     return F.sha2(fold_ascii(or_empty(text)).cast("binary"), 256)
 
 
-def _filter_bits(rows: int) -> int:
-    return min(MAX_FILTER_BITS, max(MIN_FILTER_BITS, 1 << (BITS_PER_ROW * rows).bit_length()))
-
-
-def _cell(digest: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(bits)) + 1
-
-
-def repeated_cells(digests: DataFrame, bits: int) -> DataFrame:
-    """The filter cells hit by more than one row, as bitmaps of 4 KB: ``bucket, bitmap``."""
-    cells = digests.groupBy(_cell(F.col("digest"), bits).alias("cell")).count().where("count > 1")
-    return cells.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap")
-    )
-
-
-def _split_suspects(rows: DataFrame, cells: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
-    """``rows`` (with a ``digest``) that may have a copy, and those that cannot."""
-    cell = _cell(F.col("digest"), bits)
-    bit = F.bitmap_bit_position(cell)
-    byte = F.conv(F.hex(F.expr("substring(bitmap, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    tested = (
-        rows.withColumns({"bucket": F.bitmap_bucket_number(cell), "bit": bit})
-        .join(F.broadcast(cells), "bucket", "left")
-        .withColumn("suspect", F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0, F.lit(False)))
-        .drop("bucket", "bit", "bitmap")
-    )
-    return tested.where("suspect").drop("suspect"), tested.where("not suspect").drop("suspect")
-
-
 class CopyIndex:
     """Which texts of a table occur more than once, and which row of each stays."""
 
@@ -63,9 +29,8 @@ class CopyIndex:
         digests = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
         #: One row per document: id and digest, so that texts are read and hashed once.
         self.digests = cut_lineage(digests, "text_digests")
-        self.bits = _filter_bits(self.digests.count())
-        self.cells = cut_lineage(repeated_cells(self.digests, self.bits), "repeated_cells")
-        self.suspects, self.single = _split_suspects(self.digests, self.cells, self.bits)
+        self.repeated = KeyFilter.of(self.digests, "digest", least_count=2)
+        self.suspects, self.single = self.repeated.split(self.digests, "digest")
         # A written table on one side lets adaptive execution split a text that a third of all rows share.
         self.groups = cut_lineage(
             self.suspects.groupBy("digest")
@@ -108,7 +73,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")
     )
-    suspects, single = _split_suspects(rows, index.cells, index.bits)
+    suspects, single = index.repeated.split(rows, "digest")
     matched = suspects.join(index.groups, "digest", "left")
     unique = matched.where("group_size is null").select("row")
     kept = matched.where("group_size is not null and id <=> keep_id").dropDuplicates(["digest"]).select("row")

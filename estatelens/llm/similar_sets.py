@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.components import connected_components
+from estatelens.llm.key_filter import KeyFilter
 from estatelens.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -161,8 +162,9 @@ def _compare(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
         root = link_similar([np.frombuffer(t, np.uint64) for t in rows["tokens"]], percent)
         return pd.DataFrame({"a": rows["set"], "b": rows["set"].to_numpy()[root]})[root != np.arange(len(rows))]
 
+    wanted, _ = KeyFilter.of(placed, "doc").split(docs, "doc")
     return (
-        docs.join(placed, "doc").select("set", "text", "tasks")
+        wanted.join(placed, "doc").select("set", "text", "tasks")
         .mapInPandas(tokenise, "set long, tasks array<struct<collection: long, one: int, other: int>>, tokens binary")
         .select("set", "tokens", F.explode("tasks").alias("task"))
         .groupBy("task").applyInPandas(lambda rows: compare(rows), "a long, b long")
@@ -232,4 +234,5 @@ def drop_similar(
     found = _find_components(_name_rows(docs, id_col, text_col), percent)
     dropped = cut_lineage(found.where(F.col("doc") != F.col("least.doc")).select("doc").distinct(), "similar_documents")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("doc"))
-    return rows.join(dropped, "doc", "left_anti").select("row.*")
+    maybe, kept = KeyFilter.of(dropped, "doc").split(rows, "doc")
+    return kept.select("row").unionByName(maybe.join(dropped, "doc", "left_anti").select("row")).select("row.*")

@@ -28,7 +28,7 @@ def test_dropping_copies_keeps_all_columns_and_one_row_each(spark):
 
 
 def test_a_full_filter_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr("estatelens.llm.exact_dedup._filter_bits", lambda rows: 8)
+    monkeypatch.setattr("estatelens.llm.key_filter.filter_bits", lambda rows: 8)
     got = {r.doc_id: r.keep_id for r in resolve_copies(table(spark, odd_documents())).collect()}
     assert got[1] == got[2] == got[18] == 18 and got[9] == 20 and got[12] == 12
 
