@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8_000
 BATCH_TEXTS = 500
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 700_000
 CLOSING = frozenset(".,;:!?")
 PIECES = "id long, copy long, start long, length long, doc_tokens long, ids binary"
 
@@ -45,6 +45,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator_id = self.tokenizer.token_to_id(self.SEPARATOR)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -56,11 +59,23 @@ class WordTokenizer:
         return (word.lower() if word.isascii() and "<|" not in word else word), mark
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word: all are encoded in one call, with a special token between them."""
-        ids = np.array(self.tokenizer.encode_batch_fast([self.SEPARATOR.join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))
+        """The ids of each word, all encoded in one call.
+
+        A word of letters alone is one run for the tokenizer and ends where an id closes a
+        run. Other words, or letters that fall apart, need a special token between them.
+        """
+        ids = self._ids(" ".join(words))
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        first = [0, *ends[:-1].tolist()]
+        if len(ends) != len(words) or not all(map(str.isalpha, words)):
+            ids = self._ids(self.SEPARATOR.join(words))
+            ends = 4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))
+            first = [0, *(ends[:-1] + 4).tolist()]
         raw = ids.tobytes()
-        return [raw[first:end] for first, end in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
+        return [raw[start:end] for start, end in zip(first, ends.tolist())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > MAX_CACHED_WORDS:
@@ -68,9 +83,11 @@ class WordTokenizer:
         known = self.known
         parts = {w: self._parts(w) for w in words if w not in known}
         needed = {p for pair in parts.values() for p in pair if p not in known}
-        plain = [w for w in needed if self.SEPARATOR not in w]
-        known.update(zip(plain, self._encode_words(plain)) if plain else ())
-        for w in needed.difference(plain):
+        letters = [w for w in needed if w.isalpha()]
+        others = [w for w in needed if not w.isalpha() and self.SEPARATOR not in w]
+        for group in (letters, others):
+            known.update(zip(group, self._encode_words(group)) if group else ())
+        for w in needed.difference(letters, others):
             known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
         known.update({w: known[stem] + known[mark] for w, (stem, mark) in parts.items()})
 
