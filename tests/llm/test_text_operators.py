@@ -135,6 +135,19 @@ def test_main_text_by_template(spark):
     assert got == {i: f"{prose(i, 40)} {prose(i + 50, 30)}" for i in range(6)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='story'><h1>{0}</h1><p>{1}</p></div><article><p>{2}</p></article><article><p>{3}</p></article></body>",
+    "<body><div class='page right-sidebar'><nav>{2}</nav><div><h1>{0}</h1><p>{1}</p></div><div class='comments'>{2} {3}</div></div></body>",
+    "<body><h1>{0}</h1><div class='text'><p>{1}</p><p>Read by our readers</p></div><div class='more'>{3}</div></body>",
+    "<main><article><h1>{0}</h1><p>{1}</p><section><article>{2}</article></section></article><article>{3}</article></main>",
+])
+def test_template_decides_beside_other_articles_and_in_wrappers(spark, page):
+    parts = lambda i: (prose(i, 5), prose(i + 50, 60), prose(i + 100, 12), prose(i + 150, 12))
+    rows = [(i, f"http://c.example/{i}", page.format(*parts(i))) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: " ".join(parts(i)[:2]) for i in range(6)}
+
+
 def test_url_verdicts(spark):
     urls = {
         "https://A.Example.NET/en/x?q": ("example.net/en/", "allow"), "http://example.net/fr/": ("net/", "block"), "http://example.net": (None, "allow"),
