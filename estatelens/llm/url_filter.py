@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.text import fold_ascii
+
 # Rules of about 200 bytes: 20 MB at most. Longer lists are matched by a shuffle join.
 MAX_BROADCAST_RULES = 100_000
 NOT_TOKEN = r"[^a-z0-9]+"
@@ -21,8 +23,9 @@ NOT_TOKEN = r"[^a-z0-9]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is searched in ``host + path``; every word in ``literals`` occurs in what it matches.
+    """``pattern`` is searched in ``host + path``; every word in ``literals`` occurs in all that it matches.
 
+    The words may stand in the host or the path, in any case. A rule without any is tried on every URL.
     The matching rule with the highest ``tier``, then the longest ``name``, decides.
     """
 
@@ -69,14 +72,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _tokens(host: Column) -> Column:
-    return F.array_distinct(F.split(host, NOT_TOKEN))
+def _tokens(address: Column) -> Column:
+    """The words of a host and path, and the empty word, which rules without literals are found by."""
+    return F.array_distinct(F.concat(F.split(fold_ascii(address), NOT_TOKEN), F.array(F.lit(""))))
 
 
 def index_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rules, each under the one of its literals that fewest URLs contain.
 
-    ``urls`` has ``host``. Returns ``token, rank, name, verdict, pattern``; the matching
+    ``urls`` has ``host, path``. Returns ``token, rank, name, verdict, pattern``; the matching
     rule of the highest rank decides.
     """
     spark = urls.sparkSession
@@ -85,15 +89,16 @@ def index_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         [(i, r.name, r.verdict, r.pattern, r.tier, list(r.literals)) for i, r in enumerate(ordered)],
         "rank int, name string, verdict string, pattern string, tier int, literals array<string>",
     )
-    literals = table.select("rank", F.explode("literals").alias("token"))
+    words = F.flatten(F.transform("literals", _tokens))
+    literals = table.select("rank", F.explode(F.array_union(words, F.array(F.lit("")))).alias("token"))
     counts = (
-        urls.select(F.explode(_tokens(F.col("host"))).alias("token"))
+        urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token"))
         .join(_small(literals.select("token").distinct(), len(rules)), "token")
         .groupBy("token").count()
     )
     rarest = (
         literals.join(counts, "token", "left")
-        .groupBy("rank").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).alias("rarest"))
+        .groupBy("rank").agg(F.min(F.struct(F.col("token") == "", F.coalesce("count", F.lit(0)), "token")).alias("rarest"))
         .select("rank", "rarest.token")
     )
     return table.drop("literals").join(rarest, "rank")
@@ -116,7 +121,7 @@ def judge_urls(
     fits = F.rlike(F.concat("host", "path"), F.col("pattern"))
     best = (
         urls.withColumn("row", F.monotonically_increasing_id())
-        .select("*", F.explode(_tokens(F.col("host"))).alias("token"))
+        .select("*", F.explode(_tokens(F.concat("host", "path"))).alias("token"))
         .join(_small(index.select("token", "rank", "pattern"), len(rules)), "token", "left")
         .groupBy("row", "id", "host", "path").agg(F.max(F.when(fits, F.col("rank"))).alias("rank"))
     )

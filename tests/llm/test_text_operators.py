@@ -13,7 +13,7 @@ from estatelens.llm.packing import best_fit_decreasing, pack_documents
 from estatelens.llm.pseudonyms import pseudonymise
 from estatelens.llm.quality import score_quality, train, train_on_labels
 from estatelens.llm.sharding import place_cells, shard_documents
-from estatelens.llm.url_filter import judge_urls
+from estatelens.llm.url_filter import DEFAULT_RULES, Rule, judge_urls
 from tests.conftest import data_dir
 from tests.llm.brute_force import odd_documents, prose, table
 
@@ -159,3 +159,16 @@ def test_url_verdicts(spark):
     assert got == dict(enumerate(urls.values()))
     assert judge_urls(pages.limit(0)).count() == 0
     assert judge_urls(pages.unionAll(pages)).count() == 2 * len(urls)
+
+
+def test_url_rules_whose_words_lie_in_the_path(spark):
+    rules = (
+        *DEFAULT_RULES, Rule("casino-path", "block", "/casino/", ("casino",)), Rule("any-case", "block", "(?i)/bonus-offer", ("Bonus-Offer",)),
+        Rule("long-number", "block", "/[0-9]{9}$", ()),
+    )
+    urls = {
+        "http://a.example/casino/": "casino-path", "http://a.example/x/casino/y?z": "casino-path", "http://a.example/Bonus-OFFER": "any-case",
+        "http://a.example/123456789": "long-number", "http://a.example/casinos/": None, "http://poker.example/x": "poker",
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id: r.rule for r in judge_urls(pages, rules=rules).collect()} == dict(enumerate(urls.values()))
