@@ -56,6 +56,26 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert out[7].text is None and out[7].n_replaced == 0 and out[8].text == "nothing"
 
 
+def test_pseudonyms_of_other_notations(spark):
+    # Made up for the test: no such cards, people or appointments.
+    values = [
+        "+1 (826) 555-4081", "826-555-4081", "(826) 555-4081", "826.555.4081", "1-826-555-4081", "+18265554081", "+44 20 7946 0958", "+33 1 23 45 67 89",
+        "378282246310005", "3782 822463 10005", "30569309025904", "4222222222222", "31/12/1999", "12/31/1999", "31.12.1999", "1999/12/31", "1999-12-31", "1/2/1999",
+    ]
+    kept = ["378282246310006", "31/02/1999", "version 1.2.3", "1610000000000", "45/13/1999"]
+    out = [r.text for r in pseudonymise(table(spark, [(i, f"On {v}, then") for i, v in enumerate(values + kept)]), "secret").orderBy("doc_id").collect()]
+    moved = [t.removeprefix("On ").removesuffix(", then") for t in out]
+    assert moved[len(values) :] == kept and not set(moved) & set(values)
+    layout = lambda v: re.sub(r"\d", "0", v)
+    assert [layout(v) for v in moved[:17]] == [layout(v) for v in values[:17]]
+    digits = [re.sub(r"\D", "", v) for v in moved]
+    assert len({d[-10:] for d in digits[:6]}) == 1 and digits[8] == digits[9] and moved[6].startswith("+44 ") and digits[8].startswith("37")
+    luhn = lambda n: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(n))) % 10 == 0
+    assert all(luhn(d) for d in digits[8:12])
+    year, month, day = moved[16].split("-")
+    assert moved[12:16] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}", f"{year}/{month}/{day}"]
+
+
 def test_feistel_pseudonyms_are_a_bijection(spark):
     days = spark.sql("SELECT id AS doc_id, cast(date_add(date'2000-01-01', cast(id AS int)) AS string) AS text FROM range(4000)")
     moved = pseudonymise(days, "secret")
