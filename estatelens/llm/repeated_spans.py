@@ -9,7 +9,8 @@ occurrences that agree up to some depth. Within an interval the occurrences are
 to the left as far as two of them agree; where the left bytes differ, the repeat is maximal.
 
 Occurrences with the same bytes all around are counted, not compared, so passages with
-very many copies cost one row each.
+very many copies cost one row each. Where an anchor has very many different surroundings,
+hashes of the strings around it are counted instead of sorting it all in one task.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.session import cut_lineage
 
 REPEAT_BYTES = 400
+# Surroundings of one anchor that a task compares: about 5 MB before copies.
+MOST_COMPARED = 10_000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _ODD = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -154,6 +158,33 @@ def repeat_reach(anchors: np.ndarray, before: list[bytes], after: list[bytes], l
     return left, right
 
 
+def _with_places(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    places = wanted.groupBy("doc").agg(F.collect_set(F.struct("anchor", "around", "at")).alias("places"))
+    return docs.join(places, "doc").dropDuplicates(["doc"]).select("text", "places")
+
+
+def _count_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """What ``_compare_surroundings`` returns, from counts of all strings of ``length`` bytes around the anchors."""
+    margin = length - anchor_bytes(length)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, places in zip(batch["text"], batch["places"]):
+                out = [
+                    (p["anchor"], p["around"], p["at"] - first, xxhash.xxh3_128_digest(text[first : first + length]))
+                    for p in places for first in range(max(0, p["at"] - margin), min(p["at"], len(text) - length) + 1)
+                ]
+                yield pd.DataFrame(out, columns=["anchor", "around", "before", "string"])
+
+    strings = cut_lineage(
+        _with_places(docs, wanted).mapInPandas(cut, "anchor long, around long, before int, string binary"), "anchor_strings"
+    )
+    repeated = strings.groupBy("before", "string").count().where("count > 1").select("before", "string")
+    return strings.join(repeated, ["before", "string"], "left_semi").groupBy("anchor", "around").agg(
+        F.max("before").alias("left"), (F.lit(length) - F.min("before")).alias("right")
+    )
+
+
 def _compare_surroundings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``anchor, around, left, right`` for the anchors with differing surroundings.
 
@@ -188,11 +219,7 @@ def _compare_surroundings(docs: DataFrame, wanted: DataFrame, length: int) -> Da
         if held:
             yield reach(pd.concat(held, ignore_index=True))
 
-    places = wanted.groupBy("doc").agg(F.collect_set(F.struct("anchor", "around", "at")).alias("places"))
-    surroundings = (
-        docs.join(places, "doc").dropDuplicates(["doc"]).select("text", "places")
-        .mapInPandas(cut, "anchor long, around long, before binary, after binary")
-    )
+    surroundings = _with_places(docs, wanted).mapInPandas(cut, "anchor long, around long, before binary, after binary")
     # Sorting by the bytes from the anchor on makes each partition a sparse suffix array.
     return (
         surroundings.repartition("anchor").sortWithinPartitions("anchor", "after")
@@ -211,12 +238,16 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     kinds = cut_lineage(
         places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")), "surroundings"
     )
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = kinds.join(mixed, "anchor").select("anchor", "around", "one.doc", "one.at")
+    mixed = cut_lineage(kinds.groupBy("anchor").count().where("count > 1"), "mixed_anchors")
+    few, many = mixed.where(F.col("count") <= MOST_COMPARED), mixed.where(F.col("count") > MOST_COMPARED)
+    wanted = lambda anchors: kinds.join(anchors, "anchor").select("anchor", "around", "one.doc", "one.at")
+    reaches = _compare_surroundings(docs, wanted(few), length)
+    if not many.isEmpty():
+        reaches = reaches.unionByName(_count_strings(docs, wanted(many), length))
     margin = length - anchor_bytes(length)
     reach = (
         kinds.where("n > 1").select("anchor", "around", F.lit(margin).alias("left"), F.lit(length).alias("right"))
-        .unionByName(_compare_surroundings(docs, wanted, length))
+        .unionByName(reaches)
         .groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     )
     return (

@@ -4,7 +4,7 @@ import pytest
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import drop_copies, resolve_copies
 from estatelens.llm.repeated_spans import remove_repeats, suffix_intervals
-from estatelens.llm import similar_sets
+from estatelens.llm import repeated_spans, similar_sets
 from estatelens.llm.similar_sets import drop_similar, link_documents, link_similar
 from tests.llm.brute_force import LOWER, odd_documents, prose, similar_components, table, without_repeats
 
@@ -96,6 +96,15 @@ def test_shorter_repeats_and_the_edges_of_texts(spark):
     assert got == without_repeats(rows, 100)
 
 
+@pytest.mark.parametrize("length", [100, 400])
+def test_anchors_with_many_surroundings_are_counted(spark, monkeypatch, length):
+    monkeypatch.setattr(repeated_spans, "MOST_COMPARED", 2)
+    passage = prose(40, 90)
+    rows = [*odd_documents(), *((i + 50, prose(i + 60, 9) + passage + prose(i + 80, 9)) for i in range(6))]
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(table(spark, rows), length=length).collect()}
+    assert got == without_repeats(rows, length)
+
+
 def test_suffix_intervals_nest():
     assert sorted(suffix_intervals(np.array([0, 5, 9, 5, 0, 7]), 5)) == [(0, 3, 5), (1, 2, 9), (4, 5, 7)]
 
