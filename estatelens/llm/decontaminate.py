@@ -64,8 +64,6 @@ def find_hits(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataF
         )
         for k in lengths or [n]
     ])
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        keyed = F.broadcast(keyed)
     placed = docs.select("id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words")).select(
         "*", F.explode_outer(F.sequence(F.lit(0), F.size("words"))).alias("first")
     )
@@ -76,9 +74,14 @@ def find_hits(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataF
     else:
         k = lengths[0] if lengths else n
         probes = placed.withColumns({"length": F.lit(k), "key": _key(F.col("first"), k)})
-    found = probes.join(keyed, "key").where(
-        (F.col("of") == F.col("length")) & (F.slice("words", F.col("first") + 1, F.col("length")) == F.col("window"))
-    )
+    own = F.slice("words", F.col("first") + 1, F.col("length"))
+    if windows.count() <= MAX_BROADCAST_WINDOWS:
+        keyed = F.broadcast(keyed)
+    else:
+        # Only windows that may be in the benchmark are shuffled, and with their own words instead of the document's.
+        maybe, _ = KeyFilter.of(keyed, "key").split(probes, "key")
+        probes, own = maybe.select("id", "text_hash", "first", "length", "key", own.alias("own")), F.col("own")
+    found = probes.join(keyed, "key").where((F.col("of") == F.col("length")) & (own == F.col("window")))
     covered = F.transform("spans", lambda s: F.sequence(s["first"], s["first"] + s["length"] - 1))
     return (
         found.groupBy("id", "text_hash")

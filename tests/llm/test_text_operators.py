@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from estatelens.llm import queries
+from estatelens.llm import decontaminate, queries
 from estatelens.llm.decontaminate import drop_contaminated, remove_spans, report_contamination
 from estatelens.llm.main_text import extract_main_text
 from estatelens.llm.packing import best_fit_decreasing, pack_documents
@@ -35,6 +35,18 @@ def test_contaminated_words_and_items(spark):
     assert report_contamination(docs, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_large_benchmarks_do_not_shuffle_whole_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 0)
+    item = prose(30, 25)
+    items = spark.createDataFrame([("7", item), ("3", "only five words are here")], "item_id string, text string")
+    docs = table(spark, [(1, f"{prose(31, 50)} {item}"), (2, "x only five words are here"), (3, prose(32, 50)), (4, None)])
+    hits = decontaminate.find_hits(docs.select(F.col("doc_id").alias("id"), "text"), items)
+    assert {r.id: (len(r.hit_words), r["items"]) for r in hits.collect()} == {1: (25, ["7"]), 2: (5, ["3"])}
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    joined = re.search(r"Join Inner[^\n]*\n[^\n]*Project \[([^\n]*)", plan)[1]
+    assert "own#" in joined and not re.search(r"(^|, )words#\d+(,|\])", joined)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made up for the test: no such cards, people or addresses.
     card, wrong = "4539578763621486", "4539578763621487"
