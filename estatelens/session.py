@@ -54,16 +54,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A new path for files that only later steps of the same job read.
+
+    What is written there lasts until the surrounding ``stage_tables_removed`` block ends,
+    or else the process.
+    """
+    path = fresh_path(spark, "stages", name)
+    _stage_tables[-1].append(path)
+    return path
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     One pass writes the table (``checkpoint()`` would compute the plan twice, once to
     count and once to save); later jobs scan the written files, so a lost executor
-    re-reads them instead of recomputing the whole upstream plan. The table lasts until
-    the surrounding ``stage_tables_removed`` block ends, or else the process.
+    re-reads them instead of recomputing the whole upstream plan. The table lasts as long
+    as any path of ``stage_path``.
     """
-    path = fresh_path(df.sparkSession, "stages", name)
-    _stage_tables[-1].append(path)
+    path = stage_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
