@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.decontaminate import report_contamination
 from estatelens.llm.exact_dedup import resolve_copies
+from estatelens.llm.lexical_search import rank_documents
 from estatelens.llm.main_text import extract_main_text
 from estatelens.llm.packing import pack_documents
+from estatelens.llm.phrases import mine_phrases
 from estatelens.llm.pseudonyms import pseudonymise
 from estatelens.llm.quality import ACCEPT_FROM, QualityModel, score_quality, train_on_labels
 from estatelens.llm.repeated_spans import remove_repeats
@@ -21,7 +23,8 @@ from estatelens.llm.sharding import shard_documents
 from estatelens.llm.similar_sets import link_documents
 from estatelens.llm.text import or_empty
 from estatelens.llm.url_filter import judge_urls
-from estatelens.session import read_table
+from estatelens.llm.web_archive import assemble_captures, read_records, write_archives
+from estatelens.session import cut_lineage, read_table, stage_path
 
 SHARDS = 8
 PSEUDONYM_SECRET = "corpus"
@@ -106,3 +109,26 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's URL; ``rule`` names only rules for sites, not words in host names."""
     judged = judge_urls(read_table(spark, folder, "pages"))
     return judged.select("page_id", "host", "path", F.when(F.col("tier") > 0, F.col("rule")).alias("rule"), "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold: each page's payload size and digest, and the page whose equal payload it refers to."""
+    archives = stage_path(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    page_id = F.get(F.filter("metadata", lambda field: field["key"] == "id"), F.lit(0))["value"].cast("long")
+    captures = assemble_captures(read_records(spark, archives)).select(
+        page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "record_id", F.col("refers_to").alias("first_capture")
+    )
+    captures = cut_lineage(captures, "captures")
+    stored = captures.where("record_type = 'response'").select(F.col("record_id").alias("first_capture"), F.col("page_id").alias("refers_to"))
+    return captures.join(stored, "first_capture", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mined_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
