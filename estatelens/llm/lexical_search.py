@@ -31,21 +31,20 @@ from estatelens.session import cut_lineage
 
 MOST_RESULTS = 10
 QUERY_BLOCK_BYTES = 16_000_000
-BITS_PER_WORD = 8
-HASHES = 3
-BLOCK_DOCUMENTS = 1024
-BLOCK_CELLS = 2**25
+BITS_PER_WORD = 14
+BLOCK_DOCUMENTS = 512
+BLOCK_CELLS = 2**24
 MAX_WIDTH = 2**21
 # A word that occurs so often sets bits for this step too; within a step it counts as if it
 # occurred just less often than the next step asks for.
-STEPS = (1, 2, 4, 8)
+STEPS = (1, 2, 3, 4, 6, 8, 12, 16)
 FIRST_TRIED = 2  # so many times the results are scored exactly to learn the least score that matters
 
 _TERM_BYTES = bytes(
     ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalnum() else b if b > 127 else 32 for b in range(256)
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_TURNS = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+_TURNS = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0x9E3779B185EBCA87], np.uint64)
 BLOCKS = "ids array<string>, lengths array<long>, width int, slices binary, terms array<int>, holders array<int>"
 
 
@@ -60,7 +59,7 @@ def _digest(term: bytes) -> int:
 
 
 def _rows(digests: np.ndarray, step: int, width: int) -> np.ndarray:
-    """The ``HASHES`` rows of bits that belong to each word at a step."""
+    """The rows of bits that belong to each word at a step."""
     return ((((digests + np.uint64(step)) * _MIX)[:, None] * _TURNS >> np.uint64(20)) % np.uint64(width)).astype(np.int64)
 
 
@@ -137,9 +136,11 @@ def score_bounds(block: pd.Series, digests: np.ndarray, queries: list[Query], st
     slices = np.frombuffer(block["slices"], np.uint8).reshape(block["width"], -1)
     damping = statistics.damping(np.asarray(block["lengths"], np.int64))
     bounds = np.zeros((len(digests), len(damping)))
+    held = np.uint8(255)
     for step, next_step in zip(STEPS, [*STEPS[1:], None]):
         rows = _rows(digests, step, block["width"])
-        held = np.bitwise_and.reduce(slices[rows], axis=1)
+        # A word that may occur this often has set the bits of all lower steps too.
+        held = np.bitwise_and.reduce(slices[rows], axis=1) & held
         most = np.full(len(damping), 1_000_000) if next_step is None else share(next_step - 1, damping)
         bounds = np.where(np.unpackbits(held, axis=1, count=len(damping)), most, bounds)
     return np.stack([query.weights @ bounds[query.terms] for query in queries])

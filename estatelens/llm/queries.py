@@ -116,7 +116,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = stage_path(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
     page_id = F.get(F.filter("metadata", lambda field: field["key"] == "id"), F.lit(0))["value"].cast("long")
-    captures = assemble_captures(read_records(spark, archives)).select(
+    records = cut_lineage(read_records(spark, archives).drop("payload"), "archived_records")
+    captures = assemble_captures(records).select(
         page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "record_id", F.col("refers_to").alias("first_capture")
     )
     captures = cut_lineage(captures, "captures")

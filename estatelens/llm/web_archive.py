@@ -193,12 +193,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture, joined from its records through their concurrent-to identifiers.
 
-    Returns the response's or revisit's ``record_id, record_type, refers_to, target_uri,
-    captured_at, http_head, payload_bytes, payload_digest, payload`` with ``requests``
-    (their ids and heads) and ``metadata`` (all named values). Either record may name the other,
-    and metadata may name the request instead of the response. Records delivered twice count once. Records
-    that lead to no response or revisit are left out. Payloads are only moved if they are
-    selected.
+    Returns the columns of the response or revisit with ``requests`` (their ids and heads)
+    and ``metadata`` (all named values). Either record may name the other, and metadata may
+    name the request instead of the response. Records delivered twice count once. Records
+    that lead to no response or revisit are left out.
+
+    ``records`` is read several times. Where payloads aren't needed, pass a written table
+    without them.
     """
     is_answer = F.col("record_type").isin("response", "revisit")
     answers = records.where(is_answer).dropDuplicates(["record_id"])
@@ -216,6 +217,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     empty = {"requests": F.array(), "metadata": F.array()}
     return answers.join(members, answers["record_id"] == F.col("capture"), "left").select(
-        *[answers[c] for c in ("record_id", "record_type", "refers_to", "target_uri", "captured_at", "http_head", "payload_bytes", "payload_digest", "payload")],
+        *[answers[c] for c in records.columns if c not in ("concurrent_to", "fields")],
         *[F.coalesce(F.col(name), none).alias(name) for name, none in empty.items()],
     )

@@ -74,13 +74,15 @@ def trim_quantile_fence(
     probs: tuple[float, float] = FENCE_PROBS,
     width: float = FENCE_WIDTH,
     approximate: bool = False,
+    learned_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep rows whose values all lie inside the fence computed once over the whole input.
+    """Keep rows whose values all lie inside the fence computed once over the whole input, or over ``learned_from``.
 
     The fence is four numbers from one aggregate; they enter the filter as literals, so
     the filter reaches the scan.
     """
-    bounds = fence_bounds(fence_quantiles(df, columns, probs, approximate), columns, probs, width).first()
+    source = df if learned_from is None else learned_from
+    bounds = fence_bounds(fence_quantiles(source, columns, probs, approximate), columns, probs, width).first()
     cond = None
     for prefix, col in columns.items():
         c = F.col(col).between(F.lit(bounds[f"{prefix}_lo"]), F.lit(bounds[f"{prefix}_hi"]))

@@ -95,10 +95,13 @@ def quarantined_listings(raw: DataFrame, parsed: DataFrame | None = None) -> Dat
     line of each content group gets the first rule it fails.
     """
     prepared = prepare_raw(raw)
-    candidates = listing_candidates(prepared, parsed)
+    return quarantined_lines(prepared.select("row_id").distinct(), listing_candidates(prepared, parsed))
+
+
+def quarantined_lines(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rejected ones among ``lines`` (distinct ``row_id``), given the deduplicated listings with their ``reason``."""
     rejected = candidates.where(F.col("reason").isNotNull()).select(F.col("listing_id").alias("row_id"), "reason")
     kept_ids = candidates.select(F.col("listing_id").alias("row_id"))
-    lines = prepared.select("row_id").distinct()
     duplicates = lines.join(kept_ids, "row_id", "left_anti").withColumn("reason", F.lit("duplicate"))
     return rejected.unionByName(duplicates)
 

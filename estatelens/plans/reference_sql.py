@@ -431,6 +431,20 @@ SELECT request_id, reason IS NULL AS valid, reason FROM checked"""
 INVALID_QUOTE_REASONS = _with(TRAINING_ROWS, REQUESTS, _checked("completed")) + """
 SELECT reason, count(*) AS requests, count(*) / (SELECT count(*) FROM checked) AS share
 FROM checked WHERE reason IS NOT NULL GROUP BY reason"""
+COMPARABLE_LISTINGS_FOR_QUOTES = _with(TRAINING_ROWS, REQUESTS, _checked("completed"), """
+listings AS (
+  SELECT * REPLACE (min(listing_id) AS listing_id) FROM clean_listings
+  GROUP BY date, address, district, ward, type_of_housing, legal_paper, num_floors, num_bed_rooms, squared_meter_area,
+           price_in_million_per_square_meter, street),
+pairs AS (
+  SELECT r.request_id, l.*, round(abs(l.squared_meter_area - r.squared_meter_area), 2) AS area_gap,
+         coalesce(l.ward = r.ward, false) AS same_ward
+  FROM completed r JOIN checked c ON c.request_id = r.request_id AND c.reason IS NULL
+  JOIN listings l ON l.district = r.district AND l.type_of_housing = r.type_of_housing),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY area_gap, same_ward DESC, date DESC NULLS LAST, listing_id) AS place
+  FROM pairs)""") + """
+SELECT request_id, place, listing_id, area_gap, price_in_million_per_square_meter FROM placed WHERE place <= 5"""
 UNSEEN_CATEGORY_RATES = _with(TRAINING_ROWS, REQUESTS, """
 cells AS (
   SELECT 'district' AS feature, district AS value FROM completed
@@ -470,5 +484,6 @@ def reference_sql() -> dict[str, str]:
         "split_train_test", "target_prior", "fit_target_encoding", "apply_target_encoding",
         "category_domains", "assemble_features", "complete_quote_requests",
         "validate_quote_requests", "invalid_quote_reasons", "unseen_category_rates", "quote_request_dedup",
+        "comparable_listings_for_quotes",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -125,14 +125,20 @@ def train_price_models(
     forest_params: dict | None = None,
     boosted_params: dict | None = None,
 ) -> TrainingRun:
-    """Fit the bundle on ``clean`` and score every trimmed row with it.
+    """Fit the bundle on ``clean`` and score every trimmed row with it."""
+    return fit_price_models(training_rows(clean, key), clean, forest_params, boosted_params)
 
-    The trimmed, split rows are a filtered scan (the fence enters as literals); the
+
+def fit_price_models(
+    rows: DataFrame, clean: DataFrame, forest_params: dict | None = None, boosted_params: dict | None = None
+) -> TrainingRun:
+    """Fit the bundle on the labelled ``rows`` marked ``is_train`` and score all of them with it.
+
+    ``clean`` gives the pick lists of places. The trimmed, split rows are a filtered scan (the fence enters as literals); the
     encoded feature table is written once and both fits read it. The two models are
     fitted as concurrent Spark jobs: boosted trees run many small jobs one after another,
     and the forest's work fills the cores they leave idle.
     """
-    rows = training_rows(clean, key)
     maps, prior, n_train = fit_encodings(rows)
     features = feature_table(rows, maps, prior)
     train = features.where(F.col("is_train")).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,7 +8,13 @@ from pyspark.sql import types as T
 
 from estatelens.operators.parsing import parse_listing_fields
 from estatelens.operators.raw import prepare_raw
-from estatelens.plans.cleaning import NUMERIC_CLEAN_COLUMNS, clean_parsed_listings, deduplicated_listings
+from estatelens.plans.cleaning import (
+    NUMERIC_CLEAN_COLUMNS,
+    clean_parsed_listings,
+    deduplicated_listings,
+    listing_candidates,
+    quarantined_lines,
+)
 from estatelens.schemas import CONTENT_COLUMNS, RAW_SCHEMA
 from estatelens.session import cut_lineage, stage_tables_removed
 from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
@@ -22,6 +28,7 @@ PARSED_SCHEMA = T.StructType(
     [T.StructField("content", T.StringType()), T.StructField("listing_id", T.LongType())]
     + [T.StructField(c, T.DoubleType() if c in NUMERIC_CLEAN_COLUMNS else T.StringType()) for c in [*CONTENT_COLUMNS, "street"]]
 )
+LINE_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())])
 
 
 def _same_content(left: DataFrame, right: DataFrame):
@@ -69,15 +76,46 @@ def clean_listing_stream(stream: DataFrame, state: str, published: str, checkpoi
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with stage_tables_removed(batch.sparkSession):
-            content = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
-            table.write(parse_listing_fields(deduplicated_listings(prepare_raw(batch)).withColumn("content", content)), batch_id)
-            values = F.struct(*PARSED_SCHEMA.fieldNames()[1:])
-            parsed = table.read(batch.sparkSession).groupBy("content").agg(F.min_by(values, "listing_id").alias("row")).select("row.*")
-            out.publish(clean_parsed_listings(cut_lineage(parsed, "parsed_listings")), batch_id)
+            out.publish(clean_parsed_listings(_parsed_so_far(table, prepare_raw(batch), batch_id)), batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return out.read(stream.sparkSession)
 
 
+def _parsed_so_far(table: BatchTable, prepared: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's parsed listings to the state, and return all listings with their smallest row id."""
+    content = F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
+    table.write(parse_listing_fields(deduplicated_listings(prepared).withColumn("content", content)), batch_id)
+    values = F.struct(*PARSED_SCHEMA.fieldNames()[1:])
+    parsed = table.read(prepared.sparkSession, before=batch_id + 1).groupBy("content").agg(F.min_by(values, "listing_id").alias("row"))
+    return cut_lineage(parsed.select("row.*"), "parsed_listings")
+
+
+def quarantine_stream(stream: DataFrame, state: str, published: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Keep the clean listing table and the quarantine of rejected lines current together.
+
+    Later lines can change what became of earlier ones: a smaller row id makes a listing a
+    duplicate, and new prices move the fences. So both tables are derived anew from the
+    parsed state after each batch and published as one version. In every version each row
+    id received so far is in exactly one of them. Returns the clean table and the quarantine.
+    """
+    listings = BatchTable(f"{state}/listings", PARSED_SCHEMA)
+    lines = BatchTable(f"{state}/lines", LINE_SCHEMA)
+    out = PublishedTable(published)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with stage_tables_removed(spark):
+            prepared = prepare_raw(batch)
+            lines.write(prepared.select("row_id").distinct(), batch_id)
+            parsed = _parsed_so_far(listings, prepared, batch_id)
+            received = lines.read(spark, before=batch_id + 1).distinct()
+            rejected = quarantined_lines(received, listing_candidates(parsed, parsed))
+            out.publish_together({"clean": clean_parsed_listings(parsed), "quarantine": rejected}, batch_id)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
+    return out.read(stream.sparkSession, "clean"), out.read(stream.sparkSession, "quarantine")
+
+
 def raw_line_stream(spark: SparkSession, landing: str) -> DataFrame:
     return file_stream(spark, landing, RAW_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,19 +60,28 @@ class PublishedTable:
         self.path = path.rstrip("/")
 
     def publish(self, df: DataFrame, version: int) -> None:
-        spark = df.sparkSession
         df.write.mode("overwrite").parquet(f"{self.path}/v{version}")
+        self._log(df.sparkSession, version)
+
+    def publish_together(self, tables: Mapping[str, DataFrame], version: int) -> None:
+        """Publish several tables as one version, so that readers always see them in step."""
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self.path}/v{version}/{name}")
+        self._log(next(iter(tables.values())).sparkSession, version)
+
+    def _log(self, spark: SparkSession, version: int) -> None:
         spark.createDataFrame([(version,)], self.LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
 
     def latest_version(self, spark: SparkSession) -> int | None:
         log = read_if_started(spark, f"{self.path}/_log", self.LOG_SCHEMA)
         return None if log is None else log.agg(F.max("version")).first()[0]
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, name: str | None = None) -> DataFrame:
+        """The latest version, or its table ``name`` where several were published together."""
         version = self.latest_version(spark)
         if version is None:
             raise FileNotFoundError(f"nothing published at {self.path}")
-        return spark.read.parquet(f"{self.path}/v{version}")
+        return spark.read.parquet("/".join([f"{self.path}/v{version}", *([name] if name else [])]))
 
     def read_version(self, spark: SparkSession, version: int, schema: T.StructType) -> DataFrame:
         """A given version, which must exist; before version 0 the table is empty."""

@@ -80,6 +80,33 @@ def test_clean_stream_resumed_equals_batch_cleaning(spark):
     assert_same_rows(resumed.collect(), clean_raw_listings(raw).collect(), resumed.columns)
 
 
+def test_quarantine_and_clean_table_stay_in_step(spark):
+    from estatelens.plans.cleaning import clean_raw_listings, quarantined_listings, read_raw_listings
+    from estatelens.streaming.listings import quarantine_stream
+    from tests.conftest import data_dir
+
+    raw = read_raw_listings(spark, f"{data_dir('sf0.001')}/raw_listings.parquet")
+    landing, run = fresh_path(spark, "test_quarantine_landing"), fresh_path(spark, "test_quarantine_stream")
+    # Odd row ids arrive first, so smaller ids with the same content turn some of them into duplicates later.
+    parts = [raw.where("row_id % 2 = 1"), raw.where("row_id % 4 = 0"), raw.where("row_id % 4 = 2 or row_id % 50 = 1")]
+
+    def consume():
+        return quarantine_stream(raw_line_stream(spark, f"{landing}/*"), f"{run}/state", f"{run}/published", f"{run}/ck")
+
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{landing}/{i}")
+        if i != 1:  # The second start processes two batches.
+            clean, quarantine = consume()
+    received = raw.limit(0)
+    for version, part in enumerate(parts):
+        received = received.unionByName(part)
+        kept = [r.listing_id for r in spark.read.parquet(f"{run}/published/v{version}/clean").collect()]
+        rejected = [r.row_id for r in spark.read.parquet(f"{run}/published/v{version}/quarantine").collect()]
+        assert sorted(kept + rejected) == sorted(r.row_id for r in received.select("row_id").distinct().collect())
+    assert_same_rows(clean.collect(), clean_raw_listings(raw).collect(), clean.columns)
+    assert_same_rows(quarantine.collect(), quarantined_listings(raw).collect(), quarantine.columns)
+
+
 def test_hourly_counts_close_each_window_once(spark):
     from estatelens.schemas import QUOTE_REQUEST_SCHEMA
     from estatelens.streaming.requests import closed_hourly_counts, hourly_count_stream, request_stream
