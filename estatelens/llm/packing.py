@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 
 from estatelens.session import cut_lineage
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8_000
 BATCH_TEXTS = 500
-MAX_CACHED_WORDS = 700_000
+MAX_CACHED_WORDS = 300_000  # about 50 MB in each Python worker
 CLOSING = frozenset(".,;:!?")
 PIECES = "id long, copy long, start long, length long, doc_tokens long, ids binary"
 
@@ -34,68 +39,75 @@ class WordTokenizer:
     """Token ids of whole texts from a ``tokenizers`` file that never joins text across a space.
 
     Equal words give equal ids, so each distinct word is tokenised once and remembered.
-    The file must lower-case and split letters from punctuation, so a word is looked up in
-    lower case and without its closing punctuation mark.
+    The file must lower-case and split letters from punctuation, so words of ASCII letters
+    share their ids with their lower-case form, and a closing punctuation mark adds its own.
     """
 
     SEPARATOR = "<|endoftext|>"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator_id = self.tokenizer.token_to_id(self.SEPARATOR)
+        # Words of letters alone need no search for punctuation.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ])
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        if word[-1:] in CLOSING and word[-2:-1].isalpha():
-            word, mark = word[:-1], word[-1]
-        else:
-            mark = ""
-        return (word.lower() if word.isascii() and "<|" not in word else word), mark
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, all encoded in one call.
-
-        A word of letters alone is one run for the tokenizer and ends where an id closes a
-        run. Other words, or letters that fall apart, need a special token between them.
-        """
-        ids = self._ids(" ".join(words))
-        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        first = [0, *ends[:-1].tolist()]
-        if len(ends) != len(words) or not all(map(str.isalpha, words)):
-            ids = self._ids(self.SEPARATOR.join(words))
-            ends = 4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))
-            first = [0, *(ends[:-1] + 4).tolist()]
+        self.marks = {mark: _ids(self.tokenizer, mark).tobytes() for mark in CLOSING}
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters: a word ends where an id closes a run."""
+        ids = _ids(self.letters, " ".join(words))
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # some letters fall apart
+            return self._encode_others(words)
         raw = ids.tobytes()
-        return [raw[start:end] for start, end in zip(first, ends.tolist())]
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _encode_others(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, all encoded in one call with a special token between them."""
+        ids = _ids(self.tokenizer, self.SEPARATOR.join(words))
+        ends = (4 * np.append(np.flatnonzero(ids == self.separator_id), len(ids))).tolist()
+        raw = ids.tobytes()
+        return [raw[start:end] for start, end in zip([0, *[end + 4 for end in ends]], ends)]
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
+            self.known = {"": b""}
         known = self.known
-        parts = {w: self._parts(w) for w in words if w not in known}
-        needed = {p for pair in parts.values() for p in pair if p not in known}
-        letters = [w for w in needed if w.isalpha()]
-        others = [w for w in needed if not w.isalpha() and self.SEPARATOR not in w]
-        for group in (letters, others):
-            known.update(zip(group, self._encode_words(group)) if group else ())
-        for w in needed.difference(letters, others):
-            known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-        known.update({w: known[stem] + known[mark] for w, (stem, mark) in parts.items()})
+        new = words.difference(known)
+        marked = [w for w in new if w[-1] in CLOSING and w[-2:-1].isalpha()]
+        bare = new.difference(marked).union([w[:-1] for w in marked])
+        # In lower case, a few letters need a mark that is none.
+        others = [w for w in bare if not (w.isalpha() and w.lower().isalpha())]
+        letters = bare.difference(others)
+        lower = {w: w.lower() for w in letters if w.isascii()}
+        wanted = [w for w in letters.difference(lower).union(lower.values()) if w not in known]
+        if wanted:
+            known.update(zip(wanted, self._encode_letters(wanted)))
+        known.update([(w, known[form]) for w, form in lower.items()])
+        others = [w for w in others if w not in known]
+        plain = [w for w in others if self.SEPARATOR not in w]
+        if plain:
+            known.update(zip(plain, self._encode_others(plain)))
+        known.update([(w, _ids(self.tokenizer, w).tobytes()) for w in others if self.SEPARATOR in w])
+        known.update([(w, known[w[:-1]] + self.marks[w[-1]]) for w in marked])
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*split))
+        self._learn(set(chain.from_iterable(split)))
         for words in split:
-            yield np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=1)

@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.session import cut_lineage
+from estatelens.llm.key_filter import KeyFilter
+from estatelens.session import cut_lineage, short_lived
 
 REPEAT_BYTES = 400
 # Surroundings of one anchor that a task compares: about 5 MB before copies.
@@ -232,9 +233,11 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
     ``docs`` has ``doc`` (a long that names the document) and ``text`` (its bytes).
     """
-    anchors = cut_lineage(_anchor_rows(docs, length), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = cut_lineage(anchors.join(cut_lineage(repeated, "repeated_anchors"), "anchor"), "repeated_places")
+    with short_lived(_anchor_rows(docs, length), "anchors") as anchors:
+        repeated = cut_lineage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors")
+        # Most anchors occur once and never take part in the join.
+        suspects, _ = KeyFilter.of(repeated, "anchor").split(anchors, "anchor")
+        places = cut_lineage(suspects.join(repeated, "anchor"), "repeated_places")
     kinds = cut_lineage(
         places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")), "surroundings"
     )

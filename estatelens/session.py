@@ -78,6 +78,17 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def short_lived(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table like that of ``cut_lineage``, removed when the block ends."""
+    path = stage_path(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        _remove(df.sparkSession, [path])
+
+
 def _remove(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders that this process has made."""
     jvm = spark.sparkContext._jvm
