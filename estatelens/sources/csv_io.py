@@ -99,6 +99,12 @@ def read_untyped_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     for f in fields:
         if isinstance(f.dataType, T.NumericType) and not isinstance(found.schema[f.name].dataType, T.NumericType):
             raise ValueError(f"{f.name} holds text that is not a number")
+    # Spark reads the texts NaN and Infinity as numbers.
+    numbers = [f.name for f in fields if isinstance(found.schema[f.name].dataType, T.DoubleType)]
+    if numbers:
+        endless = found.agg(*[F.count_if(F.isnan(c) | (F.abs(c) == float("inf"))).alias(c) for c in numbers]).first().asDict()
+        if broken := [c for c, n in endless.items() if n]:
+            raise ValueError(f"{', '.join(broken)} holds text that is not a number")
     typed = found.select(*[F.col(f.name).cast(f.dataType) for f in fields], *[c for c in found.columns if c == "listing_id"])
     if "listing_id" not in found.columns:
         typed = typed.withColumn("listing_id", F.xxhash64(F.to_json(F.struct(*[f.name for f in fields]))))

@@ -83,6 +83,12 @@ def test_malformed_numbers_stop_the_reader(spark):
         read_clean_listings(spark, bad, "csv").collect()
     with pytest.raises(ValueError):
         read_clean_listings(spark, bad, "csv", infer=True)
+    for text in ("NaN", "Infinity"):
+        other = fresh_path(spark, "test_bad_csv")
+        price = F.when(F.col("listing_id") % 2 == 0, F.col("price_in_million_per_square_meter").cast("string")).otherwise(F.lit(text))
+        clean.withColumn("price_in_million_per_square_meter", price).write.options(**WRITE_OPTIONS).csv(other)
+        with pytest.raises(ValueError, match="price_in_million"):
+            read_clean_listings(spark, other, "csv", infer=True)
 
 
 def _stage_folders(spark) -> set[str]:

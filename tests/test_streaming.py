@@ -58,6 +58,11 @@ def test_registry_merge_is_idempotent_and_order_free(spark):
     a = sorted(map(tuple, in_order.read(spark).collect()))
     b = sorted(map(tuple, shuffled.read(spark).collect()))
     assert a == b
+    halves = ListingRegistry(fresh_path(spark, "reg_c"))
+    for part in ("row_id = 1", "row_id = 5", "ingested_at > '2020-01-02T13:00:00Z'"):
+        halves.merge(df.withColumn("ingested_at", F.col("ingested_at")).where(part))
+    halves.merge(_lines(spark, [_line(7, 1)]))  # more of a day that is known
+    assert {r.first_row_id: r.postings for r in halves.read(spark).collect()} == {1: 3, 5: 1}
     by_id = {r.first_row_id: r for r in in_order.read(spark).collect()}
     assert set(by_id) == {1, 5}
     assert by_id[1].postings == 2 and by_id[5].postings == 1
