@@ -34,11 +34,11 @@ QUERY_BLOCK_BYTES = 16_000_000
 BITS_PER_WORD = 14
 BLOCK_DOCUMENTS = 512
 BLOCK_CELLS = 2**24
-MAX_WIDTH = 2**21
+MIN_WIDTH, MAX_WIDTH = 2**12, 2**21
 # A word that occurs so often sets bits for this step too; within a step it counts as if it
 # occurred just less often than the next step asks for.
 STEPS = (1, 2, 3, 4, 6, 8, 12, 16)
-FIRST_TRIED = 2  # so many times the results are scored exactly to learn the least score that matters
+FIRST_TRIED = 5  # so many times the results are scored exactly to learn the least score that matters
 
 _TERM_BYTES = bytes(
     ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalnum() else b if b > 127 else 32 for b in range(256)
@@ -91,7 +91,7 @@ def build_signatures(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
             at = 0
             while at < len(found):
                 bits = sum(int((found[at][3] >= step).sum()) for step in STEPS) * BITS_PER_WORD
-                width = min(MAX_WIDTH, max(64, bits))
+                width = min(MAX_WIDTH, max(MIN_WIDTH, bits))
                 block = found[at : at + max(8, min(BLOCK_DOCUMENTS, BLOCK_CELLS // width))]
                 at += len(block)
                 holders = Counter(t for x in block for t in x[4])

@@ -15,6 +15,7 @@ def ranked(spark, docs, items, **options):
 @pytest.mark.parametrize("bits", [8, 1])
 def test_small_tables_equal_plain_scores_however_full_the_signatures(spark, monkeypatch, bits):
     monkeypatch.setattr(lexical_search, "BITS_PER_WORD", bits)
+    monkeypatch.setattr(lexical_search, "MIN_WIDTH", 64)
     monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 8)
     docs = odd_documents() + [(100 + i, prose(1, 40 + i % 5)) for i in range(40)]
     assert ranked(spark, docs, ITEMS) == ranking(docs, ITEMS, 10)
