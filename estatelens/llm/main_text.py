@@ -6,7 +6,8 @@ equivalence class. A class whose tokens lie on most of the host's pages, one ins
 after the other, belongs to the template; what the template leaves open are its slots.
 The article is the innermost slot that holds most of the variable text, with the article
 element around it and the page's heading. Text that itself belongs to the template is left
-out there. Reader comments and the like vary as the article does, so inside the slot they
+out there,
+but for headings and lists. Reader comments and the like vary as the article does, so inside the slot they
 are told by the names of their elements. Names alone decide only on hosts with too few
 pages for a template.
 
@@ -53,6 +54,8 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_TAGS = ("article", "main")
 # Elements that hold a piece of an article, never all of it.
 PIECE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+# Of these, an article's own that may be equal on all pages, like the headings of recipes.
+RECURRING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd".split())
 TEMPLATE_PAGES = 3
 MOST_PAGES = 0.8
 MOST_TEXT = 0.5
@@ -231,16 +234,19 @@ def read_template(tokens: list) -> tuple[list[str], list[str]]:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host: ``host, slots`` (paths of the article's), ``fixed`` (hashes of template text) and ``host_pages``.
 
-    ``pages`` has ``host, page, html``.
+    ``pages`` has ``host, html``.
     """
+    # Copies of a page count once, or they would make a template of their article.
+    pages = pages.withColumn("page", F.xxhash64("html"))
     tokens = (
-        page_tokens(pages).groupBy("host", "token")
+        page_tokens(pages).groupBy("host", "page", "token")
+        .agg(*[F.first(c).alias(c) for c in ("times", "chars", "plain", "parent")]).groupBy("host", "token")
         .agg(
             F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"),
             F.sum("chars").alias("chars"), F.sum("plain").alias("plain"), F.min("parent").alias("parent"),
         )
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = cut_lineage(
         tokens.join(sizes, "host").where(F.col("pages") >= MOST_PAGES * F.col("host_pages"))
         .where(~F.col("token").startswith("#") | (F.col("host_pages") >= TEMPLATE_PAGES)),
@@ -280,7 +286,8 @@ def article_text(page: str, slots: list[str], fixed: frozenset[str], host_pages:
         ]
 
     if host_pages >= TEMPLATE_PAGES and paths and any(path[: len(paths[0])] == paths[0] for path, _ in found):
-        return " ".join(held([(path, text) for path, text in found if not fixed or text_token(text) not in fixed]))
+        own = [(path, text) for path, text in found if path and tag_of(path[-1]) in RECURRING_TAGS or text_token(text) not in fixed]
+        return " ".join(held(own) or held(found))
     plain = [(path, text) for path, text in found if not any(x.endswith(MARK) for x in path)]
     for tag in ARTICLE_TAGS:
         if inside := [text for path, text in plain if any(tag_of(x) == tag for x in path)]:
@@ -303,7 +310,7 @@ def extract_main_text(
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
     )
     # Written, so that Spark knows the size and broadcasts the templates only while they are small.
-    templates = cut_lineage(deduce_templates(rows.select("host", F.xxhash64("id", "url").alias("page"), "html")), "templates")
+    templates = cut_lineage(deduce_templates(rows.select("host", "html")), "templates")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

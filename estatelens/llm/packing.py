@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.text import release_memory
 from estatelens.session import cut_lineage
 
 if TYPE_CHECKING:
@@ -30,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8_000
 BATCH_TEXTS = 500
-MAX_CACHED_WORDS = 300_000  # about 50 MB in each Python worker
+MAX_CACHED_WORDS = 200_000  # about 40 MB in each Python worker
 CLOSING = frozenset(".,;:!?")
 PIECES = "id long, copy long, start long, length long, doc_tokens long, ids binary"
 
@@ -51,7 +52,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator_id = self.tokenizer.token_to_id(self.SEPARATOR)
         # Words of letters alone need no search for punctuation.
-        self.letters = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.normalizer = self.tokenizer.normalizer
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         ])
@@ -178,6 +180,7 @@ def tokenise_and_cut(docs: DataFrame, tokenizer_file: str, sequence_tokens: int
                     piece = ids[start : start + sequence_tokens]
                     out.append((id_, copy, start, len(piece), len(ids), piece.tobytes()))
             yield pd.DataFrame(out, columns=["id", "copy", "start", "length", "doc_tokens", "ids"]).astype({"id": "Int64"})
+        release_memory()
 
     numbered = docs.select("id", F.monotonically_increasing_id().alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     return numbered.mapInPandas(cut, PIECES)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.text import release_memory
+
 BUCKETS = 2**17
 DIMENSIONS = 8
 CHARACTER_NGRAMS = (3, 5)
@@ -123,5 +125,6 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([shared.value.score(t or "") for t in texts], dtype="float64")
+        release_memory()
 
     return docs.withColumn(score_col, F.pandas_udf(score, "double")(F.col(text_col)))

@@ -180,6 +180,23 @@ def test_template_decides_beside_other_articles_and_in_wrappers(spark, page):
     assert got == {i: " ".join(parts(i)[:2]) for i in range(6)}
 
 
+def test_recurring_headings_stay_in_articles(spark):
+    page = "<body><nav>menu</nav><div class='post'><h1>{}</h1><h2>Ingredients</h2><ul><li>Salt</li></ul><h2>Method</h2><p>{}</p></div><footer>end</footer></body>"
+    rows = [(i, f"http://d.example/{i}", page.format(prose(i, 4), prose(i + 50, 60))) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{prose(i, 4)} Ingredients Salt Method {prose(i + 50, 60)}" for i in range(6)}
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    post = "<body><nav>menu</nav><div class='post'><h1>{}</h1><p>{}</p></div></body>"
+    other = "<body><nav>menu</nav><section><h1>{}</h1><p>{}</p></section></body>"
+    parts = lambda i: (prose(i, 4), prose(i + 50, 60))
+    rows = [(i, f"http://e.example/{i}", post.format(*parts(0))) for i in range(8)] + [(i, f"http://e.example/{i}", other.format(*parts(i))) for i in (8, 9)]
+    rows += rows[:3]  # delivered twice
+    got = [(r.page_id, r.text) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
+    assert sorted(got) == sorted((i, " ".join(parts(i if i > 7 else 0))) for i, _, _ in rows)
+
+
 def test_url_verdicts(spark):
     urls = {
         "https://A.Example.NET/en/x?q": ("example.net/en/", "allow"), "http://example.net/fr/": ("net/", "block"), "http://example.net": (None, "allow"),
