@@ -160,8 +160,12 @@ def repeat_reach(anchors: np.ndarray, before: list[bytes], after: list[bytes], l
 
 
 def _with_places(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    places = wanted.groupBy("doc").agg(F.collect_set(F.struct("anchor", "around", "at")).alias("places"))
-    return docs.join(places, "doc").dropDuplicates(["doc"]).select("text", "places")
+    places = cut_lineage(
+        wanted.groupBy("doc").agg(F.collect_set(F.struct("anchor", "around", "at")).alias("places")), "wanted_places"
+    )
+    # Texts without a wanted place are not shuffled.
+    named, _ = KeyFilter.of(places, "doc").split(docs, "doc")
+    return named.join(places, "doc").dropDuplicates(["doc"]).select("text", "places")
 
 
 def _count_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -295,8 +299,11 @@ def remove_repeats(
             yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["text"].map(len), "removed": removed, "kept": kept})
 
     id_type = rows.schema["id"].dataType.simpleString()
+    # Only texts that may have repeats are shuffled to meet their spans.
+    suspects, whole = KeyFilter.of(repeats, "doc").split(named, "doc")
     return (
-        named.join(repeats, "doc", "left").select("id", "text", "spans")
+        suspects.join(repeats, "doc", "left").select("id", "text", "spans")
+        .unionByName(whole.select("id", "text"), allowMissingColumns=True)
         .mapInPandas(cut, f"id {id_type}, n_bytes long, removed array<struct<first: long, end: long>>, kept binary")
         .withColumnRenamed("id", id_col)
     )
