@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.session import cut_lineage
@@ -42,32 +42,47 @@ def exact_medians(
 ) -> DataFrame:
     """The exact median of each column of ``values`` per group, under the name given for it.
 
-    Sketches bracket the middle of each group first; a second pass counts the rows below
-    the bracket and sorts only the values inside, about a fiftieth of the group. Nulls are
-    left out; the median of an even number of values lies halfway between the middle two.
-    ``aggregates`` are further columns to compute in the second pass. Null keys form a group.
+    Sketches bracket the middle of each group first. A second pass counts how often each
+    value inside the bracket occurs, and all values on either side of it together; running
+    totals of those counts then find the middle ranks. So ties cost one row, and no buffer
+    grows with a group. Nulls are left out; the median of an even number of values lies
+    halfway between the middle two. ``aggregates`` are further columns to compute in the
+    first pass. Null keys form a group.
     """
-    keys = list(keys)
+    around = {name: f"_around_{name}" for name in values.values()}
+    group_keys = [f"_{k}" for k in keys]
     # Written, so that Spark knows whether the brackets are small enough to broadcast.
-    brackets = cut_lineage(
-        rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
-        .agg(*[F.percentile_approx(c, [0.49, 0.51], 1000).alias(f"_around_{name}") for c, name in values.items()]),
+    groups = cut_lineage(
+        rows.groupBy(*keys).agg(
+            *aggregates, *[F.percentile_approx(c, [0.49, 0.51], 1000).alias(around[name]) for c, name in values.items()]
+        ),
         "median_brackets",
     )
-    joined = rows.join(brackets, [rows[k].eqNullSafe(brackets[f"_{k}"]) for k in keys])
-    low, high = (lambda name, i=i: F.col(f"_around_{name}")[i] for i in (0, 1))
-    found = joined.groupBy(*keys).agg(*aggregates, *[
-        F.struct(
-            F.count(c).alias("n"), F.count_if(F.col(c) < low(name)).alias("below"),
-            F.sort_array(F.collect_list(F.when(F.col(c).between(low(name), high(name)), F.col(c)))).alias("middle"),
-        ).alias(name)
-        for c, name in values.items()
-    ])
+    brackets = groups.select(*[F.col(k).alias(f"_{k}") for k in keys], *around.values())
+
+    def clamped(c: str, name: str) -> Column:
+        low, high = F.col(around[name])[0], F.col(around[name])[1]
+        return F.when(F.col(c) < low, float("-inf")).when(F.col(c) > high, float("inf")).otherwise(F.col(c).cast("double"))
+
+    counted = (
+        rows.join(brackets, [rows[k].eqNullSafe(brackets[f"_{k}"]) for k in keys])
+        .select(*group_keys, F.inline(F.array(*[
+            F.struct(F.lit(name).alias("median"), clamped(c, name).alias("value")) for c, name in values.items()
+        ])))
+        .where("value is not null").groupBy(*group_keys, "median", "value").agg(F.count("*").alias("n"))
+    )
+    group = Window.partitionBy(*group_keys, "median")
+    ranked = counted.withColumns({
+        "upto": F.sum("n").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "total": F.sum("n").over(group),
+    })
 
-    def ranked(name: str, rank: Column) -> Column:
-        return F.get(F.col(name)["middle"], (rank - F.col(name)["below"]).cast("int"))
+    def holds(rank: Column) -> Column:
+        return ((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto"))).cast("int")
 
-    return found.withColumns({
-        name: 0.5 * ranked(name, F.floor((F.col(name)["n"] - 1) / 2)) + 0.5 * ranked(name, F.floor(F.col(name)["n"] / 2))
-        for name in values.values()
-    })
+    weight = 0.5 * (holds(F.floor((F.col("total") - 1) / 2)) + holds(F.floor(F.col("total") / 2)))
+    medians = ranked.withColumn("weight", weight).where("weight > 0").groupBy(*group_keys).agg(*[
+        F.sum(F.when(F.col("median") == name, F.col("weight") * F.col("value"))).alias(name) for name in values.values()
+    ])
+    same_group = [groups[k].eqNullSafe(medians[f"_{k}"]) for k in keys]
+    return groups.join(medians, same_group, "left").drop(*around.values(), *group_keys)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.plans.quoting import QUOTE_COLUMNS, bundle_rules, quote_requests
 from estatelens.schemas import QUOTE_REQUEST_SCHEMA
+from estatelens.session import short_lived
 from estatelens.sources.bundle import PriceBundle
 from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
 
@@ -57,59 +56,54 @@ def hourly_request_counts(stream: DataFrame, max_delay_hours: int = 2) -> DataFr
     """Requests per district and UTC hour of ``requested_at`` as a streaming aggregate.
 
     A request received more than ``max_delay_hours`` after it was sent is too late and
-    never counted; the watermark of the same width lets Spark drop window state once a
-    window can no longer change. Copies of a request id count once.
+    never counted. Copies of a request id count once. Rows that are not ``counted`` tell
+    instead how far the stream has come: ``latest`` is the last time at which any request,
+    late ones included, was received in that hour.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
-    timely = stream.where(delay <= F.lit(max_delay_hours * 3_600_000_000))
-    distinct = timely.withWatermark("requested_at", f"{max_delay_hours} hours").dropDuplicates(
-        ["request_id", "requested_at"]
+    timely = delay <= F.lit(max_delay_hours * 3_600_000_000)
+    sent = F.struct(timely.alias("counted"), F.col("requested_at").alias("at"), "request_id", "district")
+    received = F.struct(
+        F.lit(False).alias("counted"), F.col("received_at").alias("at"),
+        F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("string").alias("district"),
     )
-    counts = distinct.groupBy("district", F.window("requested_at", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
-    return counts.select("district", F.col("window.start").alias("window_start"), "requests")
-
-
-def _closed_before(counts: DataFrame, max_delay_hours: int):
-    """Windows ending at or before this time can no longer change.
-
-    Requests arrive in order of receipt and count only if received within the allowed
-    delay, so any later request was sent after (latest request sent so far - delay);
-    the latest window start is a lower bound of that latest send time.
-    """
-    latest = counts.agg(F.max("window_start")).first()[0]
-    if latest is None:
-        return None
-    return latest - dt.timedelta(hours=max_delay_hours)
+    events = stream.select(F.explode(F.when(timely, F.array(sent, received)).otherwise(F.array(received))).alias("event"))
+    # Times of receipt move the watermark; the hour on top keeps requests with the longest allowed delay.
+    distinct = events.select("event.*").withWatermark("at", f"{max_delay_hours + 1} hours").dropDuplicates(
+        ["counted", "request_id", "at"]
+    )
+    counts = distinct.groupBy("counted", "district", F.window("at", "1 hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("at").alias("latest")
+    )
+    return counts.select("counted", "district", F.col("window.start").alias("window_start"), "requests", "latest")
 
 
 def hourly_count_stream(stream: DataFrame, published: str, checkpoint: str, max_delay_hours: int = 2) -> DataFrame:
-    """Maintain the hourly counts as requests arrive.
+    """Maintain the hourly counts as requests arrive in order of receipt.
 
     Each batch's changed windows replace their rows in the counts table, which is
     published as a new version (batch n merges into version n - 1, so a replayed batch
     gives the same version). Windows that can no longer change are also appended, each
-    exactly once, to ``<published>/_final``: a window is closed once its end is at or
-    before the latest window start minus the allowed delay.
+    exactly once, to ``<published>/_final``: a window is closed once a request, be it a
+    late one, is received ``max_delay_hours`` or more after the window's end.
     """
     out = PublishedTable(published)
     closed = BatchTable(f"{published}/_final", HOURLY_SCHEMA)
-    hour = F.expr("INTERVAL 1 HOUR")
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        current = out.read_version(spark, batch_id - 1, HOURLY_SCHEMA)
-        keys = [current["district"].eqNullSafe(updates["district"]), current["window_start"] == updates["window_start"]]
-        kept = current.join(updates, keys, "left_anti")
-        out.publish(kept.unionByName(updates.select(*HOURLY_SCHEMA.fieldNames())), batch_id)
-        merged = out.read_version(spark, batch_id, HOURLY_SCHEMA)
-        before, now = _closed_before(current, max_delay_hours), _closed_before(merged, max_delay_hours)
-        if now is None:
-            return
-        ends = F.col("window_start") + hour
-        newly = merged.where(ends <= F.lit(now))
-        if before is not None:
-            newly = newly.where(ends > F.lit(before))
-        closed.write(newly, batch_id)
+    progress = BatchTable(f"{published}/_received", T.StructType([T.StructField("latest", T.TimestampType())]))
+    closes = F.col("window_start") + F.expr(f"INTERVAL {max_delay_hours + 1} HOURS")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with short_lived(batch, "hourly_updates") as changed:
+            updates = changed.where("counted").select(*HOURLY_SCHEMA.fieldNames())
+            current = out.read_version(spark, batch_id - 1, HOURLY_SCHEMA)
+            keys = [current["district"].eqNullSafe(updates["district"]), current["window_start"] == updates["window_start"]]
+            out.publish(current.join(updates, keys, "left_anti").unionByName(updates), batch_id)
+            progress.write(changed.where("not counted").agg(F.max("latest").alias("latest")), batch_id)
+        before = progress.read(spark, before=batch_id).agg(F.max("latest")).first()[0]
+        now = progress.read(spark, before=batch_id + 1).agg(F.max("latest")).first()[0]
+        newly = out.read_version(spark, batch_id, HOURLY_SCHEMA).where(closes <= F.lit(now))
+        closed.write(newly if before is None else newly.where(closes > F.lit(before)), batch_id)
 
     counts = hourly_request_counts(stream, max_delay_hours)
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)

@@ -4,6 +4,7 @@ Every listing, address, price and request value in this module is made up for th
 """
 
 import math
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from estatelens.operators.metrics import regression_metrics, relative_error_repo
 from estatelens.operators.models import blend_predictions
 from estatelens.operators.quoting import complete_requests, drop_rapid_resubmissions, price_quotes
 from estatelens.operators.raw import dedup_listings
+from estatelens.operators.stats import exact_medians
 
 
 def values(spark, col_values, expr, dtype="string"):
@@ -132,6 +134,24 @@ def test_discrete_fence_quantiles(spark):
     assert (q.price_q05, q.price_q95, q.area_q05, q.area_q95) == (5.0, 95.0, 5.0, 95.0)
 
 
+def test_exact_medians_with_ties_and_null_groups(spark):
+    groups = {
+        "ties": [1.0] * 400 + [2.0] * 500 + [9.0] * 100,
+        "between ties": [1.5] * 300 + [4.0] * 300,
+        "spread": [float(i * i % 5003) for i in range(3000)],
+        None: [3.0, None, 8.0],
+        "no value": [None, None],
+    }
+    rows = spark.createDataFrame([(g, v, None if v is None else -v) for g, vs in groups.items() for v in vs], "g string, v double, w double")
+    found = exact_medians(rows, ["g"], {"v": "mid_v", "w": "mid_w"}, [F.count("*").alias("n")]).collect()
+    expected = {}
+    for g, vs in groups.items():
+        present = [v for v in vs if v is not None]
+        mid = median(present) if present else None
+        expected[g] = (mid, None if mid is None else -mid, len(vs))
+    assert {r.g: (r.mid_v, r.mid_w, r.n) for r in found} == expected and len(found) == len(groups)
+
+
 def test_split_is_stable_md5_rule(spark):
     import hashlib
 

@@ -112,31 +112,45 @@ def test_quarantine_and_clean_table_stay_in_step(spark):
     assert_same_rows(quarantine.collect(), quarantined_listings(raw).collect(), quarantine.columns)
 
 
-def test_hourly_counts_close_each_window_once(spark):
+def _request(rid, hour, minute, delay_minutes=0, district="A"):
+    # Made-up quote requests for the test.
+    sent = dt.datetime(2020, 10, 1, hour, minute)
+    return (rid, sent, sent + dt.timedelta(minutes=delay_minutes), district, None, None, None, 50.0, 3, None, None)
+
+
+def _hourly_counts(spark, batches):
+    """The current and the closed counts after a stream of one file per batch."""
     from estatelens.schemas import QUOTE_REQUEST_SCHEMA
     from estatelens.streaming.requests import closed_hourly_counts, hourly_count_stream, request_stream
 
-    def request(rid, hour, minute, delay_minutes=0, district="A"):
-        # Made-up quote requests for the test.
-        sent = dt.datetime(2020, 10, 1, hour, minute)
-        return (rid, sent, sent + dt.timedelta(minutes=delay_minutes), district,
-                None, None, None, 50.0, 3, None, None)
-
-    batches = [
-        [request(1, 0, 5), request(2, 0, 40), request(2, 0, 40)],
-        [request(3, 1, 10), request(4, 0, 50, delay_minutes=150)],  # 4 is too late
-        [request(5, 4, 0), request(6, 1, 30, district="B")],
-    ]
-    landing = fresh_path(spark, "test_hourly_landing")
-    run = fresh_path(spark, "test_hourly")
+    landing, run = fresh_path(spark, "test_hourly_landing"), fresh_path(spark, "test_hourly")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, QUOTE_REQUEST_SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
     counts = hourly_count_stream(request_stream(spark, f"{landing}/*"), f"{run}/counts", f"{run}/ck")
-    got = {(r.district, r.window_start.hour): r.requests for r in counts.collect()}
-    assert got == {("A", 0): 2, ("A", 1): 1, ("A", 4): 1, ("B", 1): 1}
-    closed = [(r.district, r.window_start.hour, r.requests) for r in closed_hourly_counts(spark, f"{run}/counts").collect()]
-    assert len(closed) == len(set(closed))
-    assert set(closed) == {("A", 0, 2), ("A", 1, 1), ("B", 1, 1)}
+    return [
+        sorted((r.district, r.window_start.hour, r.requests) for r in table.collect())
+        for table in (counts, closed_hourly_counts(spark, f"{run}/counts"))
+    ]
+
+
+def test_hourly_counts_close_each_window_once(spark):
+    counts, closed = _hourly_counts(spark, [
+        [_request(1, 0, 5), _request(2, 0, 40), _request(2, 0, 40)],
+        [_request(3, 1, 10), _request(6, 1, 30, district="B"), _request(4, 0, 50, delay_minutes=150)],  # 4 is too late
+        [_request(5, 4, 0)],
+    ])
+    assert counts == [("A", 0, 2), ("A", 1, 1), ("A", 4, 1), ("B", 1, 1)]
+    assert closed == [("A", 0, 2), ("A", 1, 1), ("B", 1, 1)]
+
+
+@pytest.mark.parametrize("last, closes", [
+    (_request(3, 2, 50, delay_minutes=15), True),  # received at 03:05
+    (_request(3, 0, 30, delay_minutes=150), True),  # too late to count, but received at 03:00
+    (_request(3, 2, 50, delay_minutes=9), False),
+])
+def test_an_hour_closes_by_the_time_of_receipt(spark, last, closes):
+    _, closed = _hourly_counts(spark, [[_request(1, 0, 5)], [_request(2, 0, 59, delay_minutes=120)], [last]])
+    assert closed == ([("A", 0, 2)] if closes else [])
 
 
 def _clean_listing(listing_id, price):
