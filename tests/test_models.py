@@ -2,6 +2,7 @@
 
 import math
 import statistics
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from estatelens.plans import model_jobs
 from estatelens.plans.listing_jobs import clean_table
-from estatelens.plans.model_jobs import bundle_path
-from estatelens.plans.quote_jobs import request_table
-from estatelens.plans.quoting import quote_requests
+from estatelens.plans.model_jobs import bundle_path, price_bundle
+from estatelens.plans.quote_jobs import quote_price_by_district, request_table
+from estatelens.plans.quoting import priced_requests, quote_requests
 from estatelens.plans.training import score_with_bundle, train_price_models, training_rows
 from estatelens.schemas import UNIT_PRICE
 from estatelens.session import fresh_path
@@ -75,14 +76,20 @@ def test_bundle_round_trip_prices_identically(spark, run):
     assert before == after
 
 
-def test_quote_price_by_district_counts(spark, run):
-    from estatelens.plans.quoting import priced_requests
-
-    priced = priced_requests(request_table(spark, data_dir("sf0.001")), run.bundle)
-    per_district = priced.groupBy("district").agg(F.count(F.lit(1)).alias("n"), F.count("final_price").alias("v"))
-    rows = per_district.collect()
-    assert sum(r.n for r in rows) == request_table(spark, data_dir("sf0.001")).select("request_id").distinct().count()
-    assert all(r.v <= r.n for r in rows)
+def test_quote_price_by_district(spark):
+    folder = data_dir("sf0.001")
+    found = {r.district: r for r in quote_price_by_district(spark, folder).collect()}
+    by_district = defaultdict(list)
+    for r in priced_requests(request_table(spark, folder), price_bundle(spark, folder)).collect():
+        by_district[r.district].append(r)
+    assert found.keys() == by_district.keys()
+    for district, requests in by_district.items():
+        valid, row = [r for r in requests if r.valid], found[district]
+        assert (row.requests, row.valid_requests) == (len(requests), len(valid))
+        for median, values in [
+            (row.median_quote, [r.final_price for r in valid]), (row.median_quote_per_m2, [r.price_per_m2 for r in valid]),
+        ]:
+            assert median == (pytest.approx(statistics.median(values)) if values else None)
 
 
 def test_listing_price_gap_ratio(spark, run):
