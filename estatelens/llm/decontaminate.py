@@ -19,8 +19,8 @@ from estatelens.session import cut_lineage
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
-# Windows of about 150 bytes: 60 MB at most. More of them are matched by a shuffle join.
-MAX_BROADCAST_WINDOWS = 400_000
+# A larger table of windows is matched by a shuffle join.
+MAX_BROADCAST_BYTES = 2**26
 
 
 def words(text: Column) -> Column:
@@ -48,6 +48,13 @@ def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str =
     )
 
 
+def _bytes(windows: DataFrame) -> int:
+    """Memory that the table takes as rows: its strings, and two machine words for each of them."""
+    strings = F.concat("window", "items")
+    size = F.octet_length(F.array_join(strings, "")).cast("long") + 16 * F.size(strings) + 64
+    return windows.agg(F.sum(size)).first()[0] or 0
+
+
 def find_hits(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     """Documents that contain benchmark windows.
 
@@ -75,7 +82,7 @@ def find_hits(docs: DataFrame, items: DataFrame, n: int = WINDOW_WORDS) -> DataF
         k = lengths[0] if lengths else n
         probes = placed.withColumns({"length": F.lit(k), "key": _key(F.col("first"), k)})
     own = F.slice("words", F.col("first") + 1, F.col("length"))
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
+    if _bytes(windows) <= MAX_BROADCAST_BYTES:
         keyed = F.broadcast(keyed)
     else:
         # Only windows that may be in the benchmark are shuffled, and with their own words instead of the document's.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.components import connected_components
 from estatelens.llm.key_filter import KeyFilter
+from estatelens.llm.text import release_memory
 from estatelens.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -90,6 +91,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 digest = _mixed(np.bitwise_xor.reduce(_mixed(tokens + _ODD), keepdims=True) + np.uint64(len(tokens)))
                 out.append((len(tokens), digest.view(np.int64)[0], similarity_keys(tokens) if len(tokens) else []))
             yield pd.concat([batch[["id", "doc"]], pd.DataFrame(out, columns=["n", "set", "keys"])], axis=1)
+        release_memory()
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInPandas(read, f"id {id_type}, doc long, n long, set long, keys array<long>")
@@ -156,6 +158,7 @@ def _compare(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["set", "tasks"]].assign(tokens=[shingles(t).tobytes() for t in batch["text"]])
+        release_memory()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set").sort_values("set", ignore_index=True)

@@ -36,9 +36,10 @@ def test_contaminated_words_and_items(spark):
 
 
 def test_large_benchmarks_do_not_shuffle_whole_documents(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_BYTES", 10_000)  # 18 windows of 10 words take less
     item = prose(30, 25)
-    items = spark.createDataFrame([("7", item), ("3", "only five words are here")], "item_id string, text string")
+    # A script without spaces makes one long word of a passage, so few windows may still be large.
+    items = spark.createDataFrame([("7", item), ("3", "only five words are here"), ("5", "長" * 5_000)], "item_id string, text string")
     docs = table(spark, [(1, f"{prose(31, 50)} {item}"), (2, "x only five words are here"), (3, prose(32, 50)), (4, None)])
     hits = decontaminate.find_hits(docs.select(F.col("doc_id").alias("id"), "text"), items)
     assert {r.id: (len(r.hit_words), r["items"]) for r in hits.collect()} == {1: (25, ["7"]), 2: (5, ["3"])}
