@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.stats import interpolated_quantiles
@@ -70,11 +70,11 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def first_rows(df: DataFrame, n: int = 10, order_by: str = "row_id") -> DataFrame:
     """The rows of the ``n`` smallest distinct ``order_by`` values, each once, in order.
 
-    Re-delivered copies share the key, so ranking is by dense rank; Spark applies the
-    rank limit inside each partition before anything moves to a single task.
+    The values are found first, without the other columns. Then only their rows move, and
+    re-delivered copies, which share the value, are dropped before they do.
     """
-    w = Window.orderBy(F.col(order_by))
-    top = df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    least = df.select(F.col(order_by).alias("_least")).distinct().orderBy("_least").limit(n)
+    top = df.join(F.broadcast(least), df[order_by].eqNullSafe(least["_least"]), "left_semi")  # n values
     return top.dropDuplicates([order_by]).orderBy(order_by)
 
 

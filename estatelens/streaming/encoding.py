@@ -36,6 +36,7 @@ from estatelens.streaming.tables import PublishedTable, run_until_caught_up
 
 MAPS_SCHEMA = "feature string, category string, n long, encoded double"
 PRIOR_SCHEMA = "prior double"
+SLICES = 100
 VALUE_KEYS = [UNIT_PRICE, AREA, "is_train"]
 CATEGORY_KEYS = ["feature", "category", UNIT_PRICE, AREA]
 SUMS = [T.StructField("n", T.LongType()), T.StructField("label_sum", T.DoubleType())]
@@ -82,17 +83,30 @@ def batch_sums(batch: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES) ->
     return values, categories
 
 
-def _discrete_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float]:
-    """x_k with k = max(1, ceil(p n)) from a value histogram (one row per distinct value)."""
-    hist = values.groupBy(col).agg(F.sum("n").alias("c"))
-    cum = hist.withColumn("_cum", F.sum("c").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)))
-    total = hist.agg(F.sum("c")).first()[0] or 0
-    out = []
+def histogram_quantiles(values: DataFrame, col: str, probs: Sequence[float], slices: int = SLICES) -> list[float]:
+    """x_k with k = max(1, ceil(p n)) of the rows that ``values`` counts in its column ``n``.
+
+    A sketch cuts the range of ``col`` into slices with about equally many distinct values.
+    The slices' totals tell which of them holds a rank, and running totals are formed inside
+    those slices only, so no task sees all distinct values.
+    """
+    histogram = values.groupBy(col).agg(F.sum("n").alias("c"))
+    cuts = histogram.agg(F.percentile_approx(col, [i / slices for i in range(1, slices)], 20 * slices)).first()[0]
+    edges = F.array(*[F.lit(float(e)) for e in sorted(set(cuts or []))]).cast("array<double>")
+    sliced = histogram.withColumn("slice", F.size(F.filter(edges, lambda edge: edge < F.col(col))))
+    totals = sliced.groupBy("slice").agg(F.sum("c").alias("c")).orderBy("slice").collect()  # one row per slice
+    total = sum(r["c"] for r in totals)
+    places = []
     for p in probs:
-        per_mille = round(p * 1000)
-        k = max(1, -(-per_mille * total // 1000))
-        out.append(cum.where(F.col("_cum") >= k).agg(F.min(col)).first()[0])
-    return out
+        rank = max(1, -(-round(p * 1000) * total // 1000))
+        for r in totals:
+            if rank <= r["c"]:
+                places.append((r["slice"], rank))
+                break
+            rank -= r["c"]
+    upto = F.sum("c").over(Window.partitionBy("slice").orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = sliced.where(F.col("slice").isin([s for s, _ in places])).withColumn("upto", upto)
+    return list(ranked.agg(*[F.min(F.when((F.col("slice") == s) & (F.col("upto") >= rank), F.col(col))) for s, rank in places]).first())
 
 
 def maps_from_sums(values: DataFrame, categories: DataFrame) -> tuple[DataFrame, float | None]:
@@ -104,7 +118,7 @@ def maps_from_sums(values: DataFrame, categories: DataFrame) -> tuple[DataFrame,
         return categories.sparkSession.createDataFrame([], MAPS_SCHEMA), None
     bounds = {}
     for col in (UNIT_PRICE, AREA):
-        lo, hi = _discrete_quantiles(values, col, FENCE_PROBS)
+        lo, hi = histogram_quantiles(values, col, FENCE_PROBS)
         w = hi - lo
         bounds[col] = (lo - FENCE_WIDTH * w, hi + FENCE_WIDTH * w)
     inside = F.col(UNIT_PRICE).between(*bounds[UNIT_PRICE]) & F.col(AREA).between(*bounds[AREA])

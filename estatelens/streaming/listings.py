@@ -16,8 +16,8 @@ from estatelens.plans.cleaning import (
     quarantined_lines,
 )
 from estatelens.schemas import CONTENT_COLUMNS, RAW_SCHEMA
-from estatelens.session import cut_lineage, stage_tables_removed
-from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
+from estatelens.session import cut_lineage, short_lived, stage_tables_removed
+from estatelens.streaming.tables import BatchTable, KeyedBatchTable, PublishedTable, file_stream, run_until_caught_up
 
 LISTING_SCHEMA = T.StructType(
     [T.StructField("listing_id", T.LongType())]
@@ -31,10 +31,6 @@ PARSED_SCHEMA = T.StructType(
 LINE_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())])
 
 
-def _same_content(left: DataFrame, right: DataFrame):
-    return [left[c].eqNullSafe(right[c]) for c in CONTENT_COLUMNS]
-
-
 def first_seen_listings(lines: DataFrame) -> DataFrame:
     """One row per content of a batch: the line first in (ingested_at, row_id) order.
 
@@ -48,17 +44,15 @@ def first_seen_listings(lines: DataFrame) -> DataFrame:
 def dedup_stream(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Write each distinct listing once, as its first line arrives.
 
-    A batch keeps the contents not written by earlier batches (a null-safe anti-join on
-    the ten content columns). The written listings are the dedup state, so a restart
-    resumes from the checkpoint with nothing lost or repeated.
+    A batch keeps the contents not written by earlier batches. The written listings, dealt
+    to folders by their content, are the dedup state, so a restart resumes from the
+    checkpoint with nothing lost or repeated.
     """
-    table = BatchTable(output, LISTING_SCHEMA)
+    table = KeyedBatchTable(output, LISTING_SCHEMA, CONTENT_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = first_seen_listings(batch)
-        seen = table.read(spark, before=batch_id)
-        table.write(fresh.join(seen, _same_content(fresh, seen), "left_anti"), batch_id)
+        with short_lived(first_seen_listings(batch), "batch_listings") as listings:
+            table.write(table.unwritten(listings, batch_id), batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return table.read(stream.sparkSession)

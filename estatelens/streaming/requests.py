@@ -10,7 +10,7 @@ from estatelens.plans.quoting import QUOTE_COLUMNS, bundle_rules, quote_requests
 from estatelens.schemas import QUOTE_REQUEST_SCHEMA
 from estatelens.session import short_lived
 from estatelens.sources.bundle import PriceBundle
-from estatelens.streaming.tables import BatchTable, PublishedTable, file_stream, run_until_caught_up
+from estatelens.streaming.tables import BatchTable, KeyedBatchTable, PublishedTable, file_stream, run_until_caught_up
 
 QUOTE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -39,13 +39,11 @@ def quote_stream(stream: DataFrame, bundle: PriceBundle, output: str, checkpoint
     late) and prices the rest exactly as the batch job does. The validation lookups are
     built once for the stream, not per batch.
     """
-    table = BatchTable(output, QUOTE_SCHEMA)
+    table = KeyedBatchTable(output, QUOTE_SCHEMA, ["request_id"])
     rules = bundle_rules(bundle)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = table.read(spark, before=batch_id).select("request_id")
-        fresh = batch.join(done, "request_id", "left_anti")
+        fresh = table.unwritten(batch, batch_id)
         table.write(quote_requests(fresh, bundle, rules).select(*QUOTE_COLUMNS), batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ class BatchTable:
     folder, which makes a replayed batch harmless. Readers see the union of batches.
     """
 
+    FOLDERS = (T.StructField("batch_id", T.LongType()),)
+
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
@@ -36,15 +38,45 @@ class BatchTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows, or those of batches before ``before``; a missing table raises once batches precede."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return self._read_folders(spark, before).select(*self.schema.fieldNames())
+
+    def _read_folders(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """The rows with the columns that name their folders."""
+        full = T.StructType([*self.schema.fields, *self.FOLDERS])
         df = read_if_started(spark, self.path, full)
         if df is None:
             if before:
                 raise FileNotFoundError(f"the batches before {before} are missing at {self.path}")
-            return spark.createDataFrame([], self.schema)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.drop("batch_id")
+            return spark.createDataFrame([], full)
+        return df if before is None else df.where(F.col("batch_id") < before)
+
+
+class KeyedBatchTable(BatchTable):
+    """A batch table that tells which keys earlier batches have written.
+
+    A hash of the key deals the rows of each batch to ``parts`` folders, so a batch reads
+    only the folders that its own keys fall into. ``parts`` must stay the same for as long
+    as the table is written to.
+    """
+
+    FOLDERS = (*BatchTable.FOLDERS, T.StructField("key_part", T.IntegerType()))
+
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], parts: int = 32):
+        super().__init__(path, schema)
+        self.keys = list(keys)
+        self.part = F.pmod(F.xxhash64(*self.keys), F.lit(parts)).cast("int")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        dealt = df.select(*self.schema.fieldNames(), self.part.alias("key_part")).repartition("key_part")
+        # The whole batch is replaced, whatever the session says of partitions.
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("key_part")
+        writer.parquet(f"{self.path}/batch_id={batch_id}")
+
+    def unwritten(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The ``rows`` whose key no batch before ``batch_id`` has; null keys are equal."""
+        parts = [r[0] for r in rows.select(self.part).distinct().collect()]  # one number per folder at most
+        written = self._read_folders(rows.sparkSession, batch_id).where(F.col("key_part").isin(parts)).select(*self.keys)
+        return rows.join(written, [rows[k].eqNullSafe(written[k]) for k in self.keys], "left_anti")
 
 
 class PublishedTable:

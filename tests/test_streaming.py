@@ -2,19 +2,21 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelens.operators.encoding import split_flag
 from estatelens.plans.training import fit_encodings, training_rows
 from estatelens.schemas import CLEAN_SCHEMA, RAW_SCHEMA, RAW_TEXT_COLUMNS
 from estatelens.session import fresh_path
-from estatelens.streaming.encoding import VALUE_KEYS, VALUE_SCHEMA, RunningSums, encoding_stream, published_prior
+from estatelens.streaming.encoding import VALUE_KEYS, VALUE_SCHEMA, RunningSums, encoding_stream, histogram_quantiles, published_prior
 from estatelens.streaming.listings import dedup_stream, raw_line_stream
 from estatelens.streaming.registry import ListingRegistry
-from estatelens.streaming.tables import BatchTable, file_stream
+from estatelens.streaming.tables import BatchTable, KeyedBatchTable, file_stream
 from tests.compare import assert_same_rows
 
 
@@ -175,6 +177,32 @@ def test_encoding_stream_publishes_maps_and_prior_after_a_restart(spark):
     assert math.isclose(published_prior(spark, f"{run}/maps"), prior)
 
 
+@pytest.mark.parametrize("slices", [2, 7, 100])
+def test_histogram_quantiles_are_exact(spark, slices):
+    counts = {float(v * v % 211): v % 9 + 1 for v in range(150)} | {3.5: 900}
+    rows = sorted(value for value, n in counts.items() for _ in range(n))
+    table = spark.createDataFrame(list(counts.items()), "price double, n long")
+    probs = [0.001, 0.05, 0.5, 0.95, 1.0]
+    expected = [rows[max(1, math.ceil(round(p * 1000) * len(rows) / 1000)) - 1] for p in probs]
+    assert histogram_quantiles(table, "price", probs, slices) == expected
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    table = KeyedBatchTable(fresh_path(spark, "test_keyed"), schema, ["id"], parts=8)
+    first = spark.createDataFrame([(i, "a") for i in range(40)] + [(None, "a")], schema)
+    table.write(table.unwritten(first, 0), 0)
+    later = table.unwritten(spark.createDataFrame([(7, "b"), (None, "b"), (7, "c")], schema), 1)
+    assert later.isEmpty()
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*key_part#\d+ IN", plan)
+    # Batch 0 again: what it wrote itself does not count as earlier.
+    table.write(table.unwritten(first, 0), 0)
+    table.write(table.unwritten(spark.createDataFrame([(7, "b"), (99, "b")], schema), 1), 1)
+    assert sorted(r.id for r in table.read(spark).collect() if r.id is not None) == [*range(40), 99]
+    assert table.read(spark).columns == ["id", "name"]
+
+
 def test_missing_stream_state_raises(spark):
     table = BatchTable(fresh_path(spark, "test_no_state"), CLEAN_SCHEMA)
     assert table.read(spark, before=0).count() == 0
