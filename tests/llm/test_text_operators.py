@@ -12,6 +12,7 @@ from estatelens.llm.main_text import extract_main_text
 from estatelens.llm.packing import best_fit_decreasing, pack_documents
 from estatelens.llm.pseudonyms import pseudonymise
 from estatelens.llm.quality import score_quality, train, train_on_labels
+from estatelens.llm.queries import sharded_documents
 from estatelens.llm.sharding import place_cells, shard_documents
 from estatelens.llm.url_filter import DEFAULT_RULES, Rule, judge_urls
 from tests.conftest import data_dir
@@ -105,6 +106,18 @@ def test_shards_are_even_and_gapless(spark):
     assert len(rows) == 3000 and max(loads) - min(loads) <= 600 and all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    texts = [None if i % 40 == 0 else f"text {i % 40}" for i in range(400)]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sharded_documents(spark, str(tmp_path)).collect()
+    shards, slots = {}, {}
+    for r in rows:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert len(rows) == 400 and all(len(s) == 1 for s in shards.values())
+    assert len(slots) == 8 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_more_shards_move_limited_bytes():
     sizes = {c: 100 + c % 7 for c in range(5000)}
     before, after = place_cells(sizes, 8), place_cells(sizes, 9)
