@@ -146,6 +146,14 @@ def test_packed_tokens_rebuild_every_document(spark):
         assert [x for _, piece in sorted(pieces[i]) for x in piece] == ids
 
 
+def test_token_pieces_are_staged_in_little_room(spark):
+    packed = pack_documents(table(spark, [(i, prose(i, 300)) for i in range(40)]))
+    staged = packed.inputFiles()
+    ids = packed.agg(F.sum(F.length("ids"))).first()[0]
+    assert staged and all(".zstd." in f for f in staged)
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in staged) < ids
+
+
 def test_quality_on_held_out_labels(spark):
     scored = queries.scored_documents(spark, data_dir("sf0.1")).where("held_out")
     labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
