@@ -36,8 +36,9 @@ def first_seen_listings(lines: DataFrame) -> DataFrame:
 
     The earliest (ingested_at, row_id) pair is an ordinary aggregate, combined map-side,
     so a listing delivered very many times costs one row per task before the shuffle.
+    Spark sorts the lines for it; the hash in front spares it most comparisons of texts.
     """
-    first = prepare_raw(lines).groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("ingested_at", "row_id")).alias("_first"))
+    first = prepare_raw(lines).groupBy(F.xxhash64(*CONTENT_COLUMNS), *CONTENT_COLUMNS).agg(F.min(F.struct("ingested_at", "row_id")).alias("_first"))
     return first.select(F.col("_first.row_id").alias("listing_id"), *CONTENT_COLUMNS)
 
 

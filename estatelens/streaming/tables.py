@@ -56,18 +56,25 @@ class KeyedBatchTable(BatchTable):
 
     A hash of the key deals the rows of each batch to ``parts`` folders, so a batch reads
     only the folders that its own keys fall into. ``parts`` must stay the same for as long
-    as the table is written to.
+    as the table is written to. Two hashes are stored with each row, 128 bits together, and
+    keys are compared by them, so that long texts are neither read again nor sorted.
     """
 
-    FOLDERS = (*BatchTable.FOLDERS, T.StructField("key_part", T.IntegerType()))
+    HASHES = ("key_hash_1", "key_hash_2")
+    FOLDERS = (
+        *BatchTable.FOLDERS, T.StructField("key_part", T.IntegerType()), *[T.StructField(h, T.LongType()) for h in HASHES]
+    )
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], parts: int = 32):
         super().__init__(path, schema)
         self.keys = list(keys)
+        # A hash skips nulls, so it also takes in which keys are null.
+        content = [*self.keys, *[F.isnull(k) for k in self.keys]]
+        self.hashes = {h: F.xxhash64(F.lit(h), *content) for h in self.HASHES}
         self.part = F.pmod(F.xxhash64(*self.keys), F.lit(parts)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        dealt = df.select(*self.schema.fieldNames(), self.part.alias("key_part")).repartition("key_part")
+        dealt = df.select(*self.schema.fieldNames(), self.part.alias("key_part")).withColumns(self.hashes).repartition("key_part")
         # The whole batch is replaced, whatever the session says of partitions.
         writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("key_part")
         writer.parquet(f"{self.path}/batch_id={batch_id}")
@@ -75,8 +82,12 @@ class KeyedBatchTable(BatchTable):
     def unwritten(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The ``rows`` whose key no batch before ``batch_id`` has; null keys are equal."""
         parts = [r[0] for r in rows.select(self.part).distinct().collect()]  # one number per folder at most
-        written = self._read_folders(rows.sparkSession, batch_id).where(F.col("key_part").isin(parts)).select(*self.keys)
-        return rows.join(written, [rows[k].eqNullSafe(written[k]) for k in self.keys], "left_anti")
+        written = self._read_folders(rows.sparkSession, batch_id).where(F.col("key_part").isin(parts))
+        hashed = F.col(self.HASHES[0]).isNotNull()
+        # Earlier versions of the table stored no hashes.
+        unhashed = written.where(~hashed).withColumns(self.hashes)
+        known = written.where(hashed).select(*self.HASHES).unionByName(unhashed.select(*self.HASHES))
+        return rows.withColumns(self.hashes).join(known, list(self.HASHES), "left_anti").select(*rows.columns)
 
 
 class PublishedTable:

@@ -203,6 +203,19 @@ def test_a_batch_reads_only_the_folders_of_its_keys(spark):
     assert table.read(spark).columns == ["id", "name"]
 
 
+def test_long_keys_are_compared_by_stored_hashes(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b")])
+    table = KeyedBatchTable(fresh_path(spark, "test_hashed"), schema, ["a", "b"], parts=2)
+    first = spark.createDataFrame([("x", None), ("y", "z")], schema)
+    # Batch 0 as a version without hashes wrote it.
+    first.withColumn("key_part", table.part).write.partitionBy("key_part").parquet(f"{table.path}/batch_id=0")
+    table.write(spark.createDataFrame([(None, None), ("", "x")], schema), 1)
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("y", "z"), (None, None), ("", "x"), ("x", ""), ("", None)], schema)
+    later = table.unwritten(rows, 2)
+    assert sorted(map(tuple, later.collect()), key=str) == [("", None), ("x", ""), (None, "x")]
+    assert "ReadSchema: struct<key_hash_1:bigint,key_hash_2:bigint>" in later._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missing_stream_state_raises(spark):
     table = BatchTable(fresh_path(spark, "test_no_state"), CLEAN_SCHEMA)
     assert table.read(spark, before=0).count() == 0
